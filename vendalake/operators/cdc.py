@@ -151,3 +151,96 @@ def _one_per_key_time(df: DataFrame, keys: tuple[str, ...], order_by: str) -> Da
     best = F.max(F.struct(*[F.col(c) for c in others])).alias("_b")
     return df.groupBy(*keys, order_by).agg(best).select(
         *keys, order_by, *[F.col(f"_b.{c}").alias(c) for c in others])
+
+
+def replay_batches(target: DataFrame, changes: DataFrame, batch_col: str = "file_name",
+                   keys: tuple[str, ...] = ("id",), op_col: str = "op",
+                   order_by: str = "change_ts") -> DataFrame:
+    """The table after applying each batch (ascending ``batch_col``) as its own strict merge.
+
+    Computed in one pass rather than one job per batch. Per key, the strict
+    rule is a two-state machine: ``D`` makes a key absent, ``I`` present, and
+    ``U`` changes nothing about presence. So the presence before a batch is set
+    by the key's last earlier ``I``/``D`` (else by the target); a batch's change
+    takes effect when it is a ``U`` on a present key or an ``I`` on an absent
+    one; the final row image is the last effective change. A key's rows stay as
+    many copies as the target held, unless an effective insert made it one row.
+
+    Each key sees at most one row per batch after compaction, so the per-key
+    window is bounded by the number of batches, however hot the key.
+    """
+    key_cols = list(keys)
+    image = [c for c in target.columns if c not in keys and c in changes.columns]
+    per_batch = latest_per_key(changes.select(*keys, batch_col, order_by,
+                                              *[c for c in image if c != order_by]),
+                               (*keys, batch_col), order_by)
+    init = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n0"))
+    op = F.col(op_col)
+    setter = F.when(op == "D", F.lit(False)).when(op == "I", F.lit(True))
+    w = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    steps = (per_batch.join(init, key_cols, "left")
+             .withColumn("_set", setter)
+             .withColumn("_prev", F.coalesce(F.last("_set", ignorenulls=True).over(w),
+                                              F.col("_n0").isNotNull())))
+    effective = ((op == "U") & F.col("_prev")) | ((op == "I") & ~F.col("_prev"))
+    agg = steps.groupBy(*keys).agg(
+        F.max(F.when(effective, F.struct(F.col(batch_col), *[F.col(c) for c in image]))).alias("_last"),
+        F.max(F.when(effective & (op == "I"), F.lit(True))).alias("_inserted"),
+        F.max(F.when(F.col("_set").isNotNull(), F.struct(F.col(batch_col), F.col("_set")))).alias("_final"),
+        F.max("_n0").alias("_n0"))
+    present = F.coalesce(F.col("_final._set"), F.col("_n0").isNotNull())
+    agg = agg.where(present)
+
+    untouched = target.join(agg.select(*keys), key_cols, "left_anti")
+    as_before = target.join(agg.where(F.col("_last").isNull()).select(*keys), key_cols, "left_semi")
+    last_image = [F.col(f"_last.{c}").alias(c) for c in image]
+    updated = (target.select(*keys, *[c for c in target.columns if c not in keys and c not in image])
+               .join(agg.where(F.col("_last").isNotNull() & F.col("_inserted").isNull())
+                     .select(*keys, *last_image), key_cols))
+    inserted = agg.where(F.col("_inserted")).select(*keys, *last_image)
+    parts = [untouched, as_before, updated, _as_target_rows(inserted, target)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*target.columns))
+    return out
+
+
+def deduplicate_changes(changes: DataFrame, image_cols: list[str], file_col: str = "file_name") -> DataFrame:
+    """One row per distinct change image, with the first file that holds it."""
+    return changes.groupBy(*image_cols).agg(F.min(file_col).alias("first_file"))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, image_cols: list[str],
+                  keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Insert, update and delete rows that turn state ``before`` into ``after``.
+
+    Per key each state holds a set of distinct images (nulls equal). Keys only
+    in ``after`` give ``I`` rows (one per image), keys only in ``before`` one
+    ``D`` row with a null image, and keys whose image sets differ ``U`` rows
+    with the new images. Set differences are anti-joins on (key, image), so no
+    key's images are ever gathered into one value.
+    """
+    key_cols = list(keys)
+    cols = [*keys, *image_cols]
+    a = before.select(*cols).distinct()
+    b = after.select(*cols).distinct()
+    a_only = a.join(b, _null_safe_on(a, b, cols), "left_anti").select(*keys)
+    b_only = b.join(a, _null_safe_on(b, a, cols), "left_anti").select(*keys)
+    keys_a = a.select(*keys).distinct()
+    keys_b = b.select(*keys).distinct()
+    differing = a_only.unionByName(b_only).distinct()
+    inserted = b.join(keys_a, key_cols, "left_anti").select(F.lit("I").alias("op"), *cols)
+    updated = (b.join(keys_a, key_cols, "left_semi").join(differing, key_cols, "left_semi")
+               .select(F.lit("U").alias("op"), *cols))
+    types = {f.name: f.dataType for f in after.schema.fields}
+    deleted = keys_a.join(keys_b, key_cols, "left_anti").select(
+        F.lit("D").alias("op"), *keys, *[F.lit(None).cast(types[c]).alias(c) for c in image_cols])
+    return inserted.unionByName(updated).unionByName(deleted)
