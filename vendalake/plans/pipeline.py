@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from vendalake.operators.cdc import merge_changes
 from vendalake.session import new_run_folder
 from vendalake.sources.landing import Landing, table_columns
-from vendalake.sources.tables import read_table, table_exists, write_table
+from vendalake.sources.tables import current_location, read_table, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -169,3 +169,146 @@ def run_stage_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = run_zones(spark, "stage-customers")
     staged = stage_changes(landing.changes("customers"), zones, "customers")
     return staged.select("file_name", *table_columns("customers"))
+
+
+# --- schema evolution ---------------------------------------------------------
+
+def add_columns(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Add nullable columns to a stored table in place; existing rows read null.
+
+    Only a zero-row file carrying the new columns is added to the current
+    version, so no data file is rewritten; reads merge the file schemas.
+    """
+    current = read_table(spark, path)
+    missing = [(n, t) for n, t in columns if n not in current.columns]
+    if missing:
+        schema = T.StructType(list(current.schema.fields) + [T.StructField(n, t) for n, t in missing])
+        write_table(spark.createDataFrame([], schema), path, mode="append", schema_policy="merge")
+    return read_table(spark, path)
+
+
+def later_columns(source_columns: DataFrame, table: str) -> tuple[list[str], list[str]]:
+    """(original, added later) column names of a source table, in ordinal order."""
+    rows = (source_columns.where(F.col("table_name") == table).dropDuplicates(["column_name"])
+            .orderBy("ordinal_position").collect())
+    return ([r["column_name"] for r in rows if r["added_at"] is None],
+            [r["column_name"] for r in rows if r["added_at"] is not None])
+
+
+def run_add_nullable_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = Landing(spark, data_dir)
+    original, added = later_columns(landing.source_columns(), "orders")
+    zones = run_zones(spark, "add-column")
+    before = landing.snapshot("orders").select("op", "change_ts", *original)
+    write_table(typed(before), zones.table("orders"))
+    evolved = add_columns(spark, zones.table("orders"), [(c, T.StringType()) for c in added])
+    return evolved.select("op", "change_ts", *original, *added)
+
+
+def run_schema_merge_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "merge-write")
+    path = zones.table("customers")
+    write_table(landing.snapshot("customers").select("op", "change_ts", "id", "name", "email"), path)
+    batch = landing.changes("customers", keep_file=False).where(F.col("sexo").isNotNull())
+    write_table(typed(batch), path, mode="append", schema_policy="merge")
+    return read_table(spark, path).select(*table_columns("customers"))
+
+
+def run_schema_enforced_write(spark: SparkSession, data_dir: str, cutoff: str = "20230501") -> DataFrame:
+    from vendalake.sources.landing import object_name
+    from vendalake.sources.tables import SchemaMismatchError
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "enforced-write")
+    path = zones.table("orders")
+    base = [c for c in table_columns("orders") if c != "setor"]
+    write_table(landing.snapshot("orders").select(*base), path)
+    changes = landing.changes("orders")
+    early = F.substring(object_name(), 1, 8) < F.lit(cutoff)
+    write_table(changes.where(early).select(*base), path, mode="append", schema_policy="enforce")
+    try:
+        write_table(changes.where(~early).drop("file_name"), path, mode="append", schema_policy="enforce")
+    except SchemaMismatchError as err:
+        log.warning("batch rejected, table unchanged: %s", err)
+    else:
+        raise RuntimeError("a batch with an unknown column was accepted")
+    return read_table(spark, path).select(*base)
+
+
+def run_write_partitioned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendalake.sources.catalog import register_tables
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "partitioned-products")
+    products = typed(landing.snapshot("products"))
+    path = zones.table("products")
+    write_table(products, path, partition_by=["category"])
+    register_tables(spark, {"products": path}, "vendas", prefix="partitioned_",
+                    database_location=f"{zones.processed}/_catalog/vendas.db")
+    # Read with the written schema so partition values come back as the exact strings.
+    return (spark.read.schema(products.schema).parquet(current_location(spark, path))
+            .select(*table_columns("products")))
+
+
+# --- catalog, curated zone, raw-zone landing ----------------------------------
+
+def full_load_all(spark: SparkSession, data_dir: str, zones: Zones) -> None:
+    landing = Landing(spark, data_dir)
+    for table in ("customers", "products", "orders"):
+        full_load(landing.snapshot(table), zones, table)
+
+
+def register_processed(spark: SparkSession, zones: Zones, database: str = "vendas") -> list[str]:
+    from vendalake.sources.catalog import register_tables
+    paths = {t: zones.table(t) for t in ("customers", "products", "orders")}
+    return register_tables(spark, paths, database, prefix="processed_",
+                           database_location=f"{zones.processed}/_catalog/{database}.db")
+
+
+def run_register_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendalake.sources.catalog import registered_counts
+    zones = run_zones(spark, "register")
+    full_load_all(spark, data_dir, zones)
+    register_processed(spark, zones)
+    # Registering again replaces the entries.
+    names = register_processed(spark, zones)
+    return registered_counts(spark, names)
+
+
+def publish_reports(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                    zones: Zones) -> DataFrame:
+    """Write the five reports to the curated zone and return them stacked, as read back."""
+    from vendalake.plans.reports import PROJECT_REPORTS, stacked_reports
+    spark = orders.sparkSession
+    dims = {"customers": customers, "products": products}
+    published = {}
+    for name, (fn, dim, _, _) in PROJECT_REPORTS.items():
+        write_table(fn(orders, dims[dim]), zones.report(name), schema_policy="replace")
+        published[name] = read_table(spark, zones.report(name))
+    return stacked_reports(published)
+
+
+def run_publish_curated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "publish")
+    return publish_reports(landing.snapshot("orders"), landing.snapshot("customers"),
+                           landing.snapshot("products"), zones)
+
+
+def snapshot_image(df: DataFrame, load_time) -> DataFrame:
+    """A table as replication's full load lands it: op 'I' and the load time in front."""
+    cols = [c for c in df.columns if c not in ("op", "change_ts", "file_name")]
+    return df.select(F.lit("I").alias("op"), F.lit(load_time).cast("timestamp").alias("change_ts"), *cols)
+
+
+def run_land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from vendalake.sources.csv import land_csv_objects, read_csv
+    zones = run_zones(spark, "land-snapshot")
+    rows = typed(snapshot_image(Landing(spark, data_dir).snapshot("customers"),
+                                dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)))
+    folder = f"{zones.raw}/public/customers"
+    land_csv_objects(rows, folder)
+    back = read_csv(spark, f"{folder}/LOAD*.csv", rows.schema)
+    preview(back, "landed customers")
+    return back
