@@ -312,3 +312,115 @@ def run_land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_csv(spark, f"{folder}/LOAD*.csv", rows.schema)
     preview(back, "landed customers")
     return back
+
+
+# --- relational source ---------------------------------------------------------
+
+EMBEDDED_DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def in_process_database_url(name: str) -> str:
+    """JDBC URL of an in-memory database visible only inside this Spark process."""
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+def copy_to_relational(df: DataFrame, declared: list, url: str, table: str,
+                       zones: Zones, driver: str | None = None) -> DataFrame:
+    """Load rows into a relational table with declared types; reject what the types cannot hold.
+
+    Rejected rows (too long, too precise, null where not nullable) go to a
+    quarantine table and are not loaded. Returns the loaded rows.
+    """
+    from vendalake.operators.quality import schema_violations
+    from vendalake.sources.jdbc import write_jdbc
+    cols = [d.name for d in declared]
+    rows = df.select(*cols).withColumn("_row", F.monotonically_increasing_id())
+    bad = schema_violations(rows, declared, ["_row"]).select("_row").distinct()
+    rejected = rows.join(bad, "_row", "left_semi")
+    loaded = rows.join(bad, "_row", "left_anti").drop("_row")
+    write_table(rejected.drop("_row"), zones.quarantine(f"jdbc_{table}"))
+    write_jdbc(loaded, url, table, declared, driver=driver)
+    return loaded
+
+
+def extract_relational(spark: SparkSession, url: str, table: str, key: str, bounds: tuple[int, int],
+                       num_partitions: int, driver: str | None = None) -> DataFrame:
+    from vendalake.sources.jdbc import read_jdbc_ranges
+    return read_jdbc_ranges(spark, url, table, key, bounds[0], bounds[1], num_partitions, driver=driver)
+
+
+def run_jdbc_round_trip(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
+    import uuid
+
+    from vendalake.plans.quality import declared_columns
+    from vendalake.sources.jdbc import key_bounds
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "jdbc")
+    declared = declared_columns(landing.source_columns())["products"]
+    url = in_process_database_url(f"vendalake_{uuid.uuid4().hex[:8]}")
+    products = landing.snapshot("products")
+    loaded = copy_to_relational(products, declared, url, "products", zones, driver=EMBEDDED_DERBY)
+    bounds = key_bounds(loaded, "id")
+    back = extract_relational(spark, url, "products", "id", bounds, num_partitions, driver=EMBEDDED_DERBY)
+    by_lower = {c.lower(): c for c in back.columns}
+    return back.select(*[F.col(by_lower[d.name]).alias(d.name) for d in declared])
+
+
+def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
+    """Seed an in-process database with the source tables, extract them by key range,
+    and land each as a CSV full-load snapshot (op I, load time) in the raw zone."""
+    import datetime as dt
+    import uuid
+
+    from vendalake.plans.quality import declared_columns
+    from vendalake.sources.csv import land_csv_objects
+    from vendalake.sources.jdbc import key_bounds
+    landing = Landing(spark, data_dir)
+    zones = run_zones(spark, "source-extract")
+    declared = declared_columns(landing.source_columns())
+    url = in_process_database_url(f"vendalake_{uuid.uuid4().hex[:8]}")
+    load_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    parts = []
+    for table in ("customers", "products", "orders"):
+        loaded = copy_to_relational(landing.snapshot(table), declared[table], url, table, zones,
+                                    driver=EMBEDDED_DERBY)
+        extracted = extract_relational(spark, url, table, "id", key_bounds(loaded, "id"), num_partitions,
+                                       driver=EMBEDDED_DERBY)
+        extracted = extracted.select(*[F.col(c).alias(c.lower()) for c in extracted.columns])
+        folder = f"{zones.raw}/public/{table}"
+        files = land_csv_objects(snapshot_image(extracted, load_time), folder)
+        parts.append(spark.read.option("header", "true").csv(f"{folder}/LOAD*.csv")
+                     .groupBy(F.col("_metadata.file_name").alias("file_name"))
+                     .agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(table).alias("table_name"), "file_name", "n_rows"))
+        log.info("landed %s as %d objects", table, len(files))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- the whole refresh ------------------------------------------------------------
+
+def merge_new_change_files(spark: SparkSession, landing: Landing, zones: Zones, table: str) -> DataFrame:
+    """Merge change files not applied before (one strict batch), then record them as applied."""
+    progress = zones.progress(f"applied-{table}")
+    changes = landing.changes(table)
+    if table_exists(spark, progress):
+        changes = changes.join(read_table(spark, progress), "file_name", "left_anti")
+    files = changes.select("file_name").distinct()
+    merged = apply_changes(changes, zones, table)
+    write_table(files, progress, mode="append")
+    return merged
+
+
+def nightly(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
+    """Full loads where missing, merge new change files, register, publish the five reports."""
+    landing = Landing(spark, data_dir)
+    for table in ("customers", "products", "orders"):
+        if not table_exists(spark, zones.table(table)):
+            full_load(landing.snapshot(table), zones, table)
+    current = {t: merge_new_change_files(spark, landing, zones, t) for t in ("customers", "products", "orders")}
+    register_processed(spark, zones)
+    return publish_reports(current["orders"], current["customers"], current["products"], zones)
+
+
+def run_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly(spark, data_dir, run_zones(spark, "nightly"))
