@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vendalake.operators.cdc import (deduplicate_changes, history_scd2, ignored_changes,
                                      latest_per_key, latest_ties, merge_changes, replay_batches,
                                      snapshot_diff, state_as_of)
-from vendalake.plans.pipeline import Zones, load_and_merge, preview, run_zones, typed
+from vendalake.plans.pipeline import (Zones, change_filter_sql, snapshot_filter_sql, latest_change_sql,
+                                      load_and_merge, preview, run_zones, strict_merge_sql, typed)
 from vendalake.plans.reports import sales_by_category
 from vendalake.sources.landing import (LANDING_TABLES, SOURCE_COLUMNS, Landing, is_change,
                                        is_snapshot, table_columns)
@@ -141,3 +142,84 @@ def run_current_sales_by_category(spark: SparkSession, data_dir: str) -> DataFra
     published = read_table(spark, zones.report("current_sales_by_category"))
     preview(published, "current_sales_by_category")
     return published.orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables ------------------------
+
+_CUSTOMER_COLS = table_columns("customers")
+
+LATEST_CHANGE_PER_KEY_SQL = latest_change_sql("customer_landing", ["file_name", *_CUSTOMER_COLS], change_filter_sql())
+
+IGNORED_CHANGES_AUDIT_SQL = f"""
+WITH l AS ({latest_change_sql("customer_landing", _CUSTOMER_COLS, change_filter_sql())}),
+t AS (SELECT DISTINCT id FROM customer_landing WHERE {snapshot_filter_sql()} AND id IS NOT NULL)
+SELECT l.id, l.op, l.change_ts,
+  CASE WHEN l.op IS NULL OR l.op NOT IN ('I', 'U', 'D') THEN 'unknown_op'
+       WHEN l.op = 'I' AND t.id IS NOT NULL THEN 'insert_on_present'
+       WHEN l.op = 'U' AND t.id IS NULL THEN 'update_on_absent'
+       WHEN l.op = 'D' AND t.id IS NULL THEN 'delete_on_absent' END AS reason
+FROM l LEFT JOIN t ON l.id = t.id
+WHERE (l.op IS NULL OR l.op NOT IN ('I', 'U', 'D')) OR (l.op = 'I' AND t.id IS NOT NULL)
+   OR (l.op IN ('U', 'D') AND t.id IS NULL)
+"""
+
+CHANGE_TIES_SQL = f"""
+WITH c AS (SELECT * FROM customer_landing WHERE {change_filter_sql()} AND change_ts IS NOT NULL),
+top AS (SELECT id, MAX(change_ts) AS change_ts FROM c GROUP BY id)
+SELECT c.id, c.change_ts, COUNT(DISTINCT (c.op, c.name, c.email, c.sexo)) AS n_images, COUNT(*) AS n_rows
+FROM c JOIN top ON c.id = top.id AND c.change_ts = top.change_ts
+GROUP BY c.id, c.change_ts HAVING COUNT(DISTINCT (c.op, c.name, c.email, c.sexo)) >= 2
+"""
+
+DEDUP_CHANGE_ROWS_SQL = f"""
+SELECT op, change_ts, id, name, email, sexo, MIN(file_name) AS first_file
+FROM customer_landing WHERE {change_filter_sql()} GROUP BY ALL
+"""
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT * FROM ({latest_change_sql("customer_landing", _CUSTOMER_COLS,
+                                  "op IN ('I', 'U', 'D') AND change_ts IS NOT NULL "
+                                  "AND change_ts <= TIMESTAMPTZ '2023-07-01 00:00:00+00'")})
+WHERE op <> 'D'
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = """
+WITH k AS (
+  SELECT id, change_ts, op, name, email, sexo FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id, change_ts ORDER BY op DESC NULLS LAST,
+           name DESC NULLS LAST, email DESC NULLS LAST, sexo DESC NULLS LAST) AS rn
+    FROM customer_landing WHERE op IN ('I', 'U', 'D') AND change_ts IS NOT NULL) WHERE rn = 1),
+v AS (SELECT *, LEAD(change_ts) OVER (PARTITION BY id ORDER BY change_ts) AS valid_to FROM k)
+SELECT id, name, email, sexo, change_ts AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v WHERE op IN ('I', 'U')
+"""
+
+_PRODUCT_IMAGE = "id, name, category, price, estoque_id"
+PRODUCT_SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT DISTINCT {_PRODUCT_IMAGE} FROM product_landing WHERE {snapshot_filter_sql()}),
+b AS (SELECT DISTINCT {_PRODUCT_IMAGE} FROM ({strict_merge_sql("product_landing", table_columns("products"))})),
+diff AS (SELECT id FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+         UNION SELECT id FROM (SELECT * FROM b EXCEPT SELECT * FROM a)),
+ka AS (SELECT DISTINCT id FROM a), kb AS (SELECT DISTINCT id FROM b)
+SELECT 'I' AS op, b.* FROM b WHERE b.id NOT IN (SELECT id FROM ka)
+UNION ALL
+SELECT 'U' AS op, b.* FROM b WHERE b.id IN (SELECT id FROM ka) AND b.id IN (SELECT id FROM diff)
+UNION ALL
+SELECT 'D', id, NULL, NULL, NULL, NULL FROM ka WHERE id NOT IN (SELECT id FROM kb)
+"""
+
+LOAD_RECONCILIATION_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name,
+  COUNT(*) FILTER (WHERE {snapshot_filter_sql()}) AS snapshot_rows,
+  COUNT(DISTINCT id) FILTER (WHERE {snapshot_filter_sql()}) AS snapshot_ids,
+  COUNT(*) FILTER (WHERE {change_filter_sql()}) AS change_rows,
+  COUNT(DISTINCT file_name) FILTER (WHERE {change_filter_sql()}) AS change_files,
+  (SELECT COUNT(*) FROM ({strict_merge_sql(landing, table_columns(t))})) AS merged_rows
+FROM {landing}""" for t, landing in LANDING_TABLES.items())
+
+CURRENT_SALES_BY_CATEGORY_SQL = f"""
+WITH o AS ({strict_merge_sql("order_landing", table_columns("orders"))}),
+p AS ({strict_merge_sql("product_landing", table_columns("products"))})
+SELECT p.category, CAST(SUM(o.total) AS DECIMAL(20,2)) AS total_sales
+FROM o JOIN p ON o.product_id = p.id GROUP BY p.category
+"""

@@ -424,3 +424,76 @@ def nightly(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
 
 def run_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly(spark, data_dir, run_zones(spark, "nightly"))
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables ------------------------
+# Ties on the latest change are broken like ``latest_per_key``: by the remaining
+# columns in table order, greatest first, nulls lowest.
+
+def snapshot_filter_sql(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    return f"regexp_extract({p}file_name, '[^/]*$') LIKE 'LOAD%'"
+
+
+def change_filter_sql(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    return f"regexp_matches(regexp_extract({p}file_name, '[^/]*$'), '^[0-9]')"
+
+
+def latest_change_sql(landing: str, cols: list[str], where: str) -> str:
+    """Each id's latest row among ``where`` rows of a landing table."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["change_ts"] + [c for c in cols if c not in ("id", "change_ts")])
+    return (f"SELECT {', '.join(cols)} FROM (SELECT {', '.join(cols)}, ROW_NUMBER() OVER "
+            f"(PARTITION BY id ORDER BY {order}) AS rn FROM {landing} WHERE {where}) WHERE rn = 1")
+
+
+def strict_merge_sql(landing: str, cols: list[str]) -> str:
+    """The strict merge of a landing table's change files into its snapshot."""
+    upd = ", ".join(f"CASE WHEN l.op = 'U' THEN l.{c} ELSE t.{c} END AS {c}" if c != "id" else "t.id"
+                    for c in cols)
+    return f"""
+WITH t AS (SELECT {', '.join(cols)} FROM {landing} WHERE {snapshot_filter_sql()}),
+l AS (SELECT * FROM ({latest_change_sql(landing, cols, change_filter_sql())}) WHERE op IN ('I', 'U', 'D'))
+SELECT {upd} FROM t LEFT JOIN l ON t.id = l.id WHERE l.op IS DISTINCT FROM 'D'
+UNION ALL
+SELECT {', '.join('l.' + c for c in cols)} FROM l
+WHERE l.op = 'I' AND NOT EXISTS (SELECT 1 FROM t WHERE t.id = l.id)
+"""
+
+
+def upsert_merge_sql(landing: str, cols: list[str]) -> str:
+    """The upsert merge of a landing table's change files into its snapshot."""
+    return f"""
+WITH t AS (SELECT {', '.join(cols)} FROM {landing} WHERE {snapshot_filter_sql()}),
+l AS (SELECT * FROM ({latest_change_sql(landing, cols, change_filter_sql())}) WHERE op IN ('I', 'U', 'D'))
+SELECT {', '.join('t.' + c for c in cols)} FROM t WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.id = t.id)
+UNION ALL
+SELECT {', '.join('l.' + c for c in cols)} FROM l WHERE l.op IN ('I', 'U')
+"""
+
+
+FULL_LOAD_CUSTOMERS_SQL = f"SELECT {', '.join(table_columns('customers'))} FROM customer_landing WHERE {snapshot_filter_sql()}"
+FULL_LOAD_PRODUCTS_SQL = f"SELECT {', '.join(table_columns('products'))} FROM product_landing WHERE {snapshot_filter_sql()}"
+FULL_LOAD_ORDERS_SQL = f"SELECT {', '.join(table_columns('orders'))} FROM order_landing WHERE {snapshot_filter_sql()}"
+STAGE_CHANGE_BATCH_SQL = (f"SELECT file_name, {', '.join(table_columns('customers'))} FROM customer_landing "
+                          f"WHERE {change_filter_sql()}")
+CDC_APPLY_CUSTOMERS_SQL = strict_merge_sql("customer_landing", table_columns("customers"))
+CDC_APPLY_PRODUCTS_SQL = strict_merge_sql("product_landing", table_columns("products"))
+CDC_APPLY_ORDERS_SQL = strict_merge_sql("order_landing", table_columns("orders"))
+CDC_UPSERT_CUSTOMERS_SQL = upsert_merge_sql("customer_landing", table_columns("customers"))
+CDC_UPSERT_ORDERS_SQL = upsert_merge_sql("order_landing", table_columns("orders"))
+SCHEMA_MERGE_WRITE_SQL = f"""
+SELECT op, change_ts, id, name, email, NULL AS sexo FROM customer_landing WHERE {snapshot_filter_sql()}
+UNION ALL
+SELECT op, change_ts, id, name, email, sexo FROM customer_landing WHERE {change_filter_sql()} AND sexo IS NOT NULL
+"""
+SCHEMA_ENFORCED_WRITE_SQL = f"""
+SELECT op, change_ts, id, customer_id, product_id, quantity, total, status FROM order_landing
+WHERE {snapshot_filter_sql()}
+   OR ({change_filter_sql()} AND substr(regexp_extract(file_name, '[^/]*$'), 1, 8) < '20230501')
+"""
+ADD_NULLABLE_COLUMN_SQL = (f"SELECT op, change_ts, id, customer_id, product_id, quantity, total, status, "
+                           f"CAST(NULL AS VARCHAR) AS setor FROM order_landing WHERE {snapshot_filter_sql()}")
+WRITE_PARTITIONED_PRODUCTS_SQL = FULL_LOAD_PRODUCTS_SQL
+LAND_SNAPSHOT_SQL = (f"SELECT 'I' AS op, TIMESTAMPTZ '2024-01-01 00:00:00+00' AS change_ts, id, name, email, sexo "
+                     f"FROM customer_landing WHERE {snapshot_filter_sql()}")
