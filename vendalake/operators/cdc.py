@@ -65,7 +65,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: tuple[str, ...] =
     if mode == "upsert":
         kept = target.join(valid.select(*key_cols), key_cols, "left_anti")
         new_rows = valid.where(F.col(op_col).isin("I", "U"))
-        return kept.unionByName(_as_target_rows(new_rows, target), allowMissingColumns=False)
+        return kept.select(*target.columns).unionByName(_as_target_rows(new_rows, target))
 
     c = _prefixed(valid, "_c_", keys)
     cop = F.col("_c_" + op_col)
@@ -189,9 +189,9 @@ def replay_batches(target: DataFrame, changes: DataFrame, batch_col: str = "file
         F.max(F.when(F.col("_set").isNotNull(), F.struct(F.col(batch_col), F.col("_set")))).alias("_final"),
         F.max("_n0").alias("_n0"))
     present = F.coalesce(F.col("_final._set"), F.col("_n0").isNotNull())
+    untouched = target.join(agg.select(*keys), key_cols, "left_anti")
     agg = agg.where(present)
 
-    untouched = target.join(agg.select(*keys), key_cols, "left_anti")
     as_before = target.join(agg.where(F.col("_last").isNull()).select(*keys), key_cols, "left_semi")
     last_image = [F.col(f"_last.{c}").alias(c) for c in image]
     updated = (target.select(*keys, *[c for c in target.columns if c not in keys and c not in image])
@@ -199,7 +199,7 @@ def replay_batches(target: DataFrame, changes: DataFrame, batch_col: str = "file
                      .select(*keys, *last_image), key_cols))
     inserted = agg.where(F.col("_inserted")).select(*keys, *last_image)
     parts = [untouched, as_before, updated, _as_target_rows(inserted, target)]
-    out = parts[0]
+    out = parts[0].select(*target.columns)
     for p in parts[1:]:
         out = out.unionByName(p.select(*target.columns))
     return out
