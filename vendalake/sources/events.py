@@ -62,12 +62,15 @@ def split_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def distinct_events(raw: DataFrame) -> DataFrame:
     """Valid events with identical bodies counted once: (user, event) structs.
 
-    Repeated uploads of one body collapse in a grouped aggregate (partial on the
-    map side) before any parsing.
+    Each body is parsed once, before the shuffle; repeats are then collapsed on
+    the body's SHA-256 digest (equal digests stand for equal bodies), so the
+    shuffle carries a 32-byte key and the parsed values rather than raw text,
+    and no later filter can be pushed below the dedup into a second parse.
     """
-    bodies = raw.select("body").distinct()
-    return (bodies.where(is_valid_event()).select(parse_body().alias("_p"))
-            .select(F.col("_p.user").alias("user"), F.col("_p.event").alias("event")))
+    parsed = (raw.where(is_valid_event())
+              .select(F.sha2(F.col("body"), 256).alias("_key"), parse_body().alias("_p")))
+    once = parsed.groupBy("_key").agg(F.first("_p").alias("_p"))
+    return once.select(F.col("_p.user").alias("user"), F.col("_p.event").alias("event"))
 
 
 def event_seconds(c: str | Column = "event.timestamp") -> Column:
