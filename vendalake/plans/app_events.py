@@ -100,7 +100,7 @@ def feed_quality(raw: DataFrame) -> DataFrame:
     """Distinct objects per data-quality issue (zero counts included)."""
     objs = raw.dropDuplicates(["file_name"]).withColumn("_v", body_variant("body"))
     objs = objs.withColumn("_valid", is_valid_event("body"))
-    copies = (objs.where("_valid").groupBy("body").agg(F.count_distinct("file_name").alias("_n"))
+    copies = (objs.where("_valid").groupBy("body").agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).select("body", F.lit(True).alias("_dup")))
     o = objs.join(copies, "body", "left").withColumn("_p", F.from_json("body", "struct<user:struct<latitude:double,longitude:double>,event:struct<timestamp:bigint>>"))
     v = F.col("_v")
@@ -119,7 +119,8 @@ def feed_quality(raw: DataFrame) -> DataFrame:
         "late_arrival": valid & (ts < F.lit(MILLIS_THRESHOLD)) & (late_us > F.lit(3_600_000_000)),
         "duplicate_body": valid & F.coalesce(F.col("_dup"), F.lit(False)),
     }
-    counts = o.agg(*[F.count_distinct(F.when(c, F.col("file_name"))).alias(k) for k, c in conds.items()])
+    # Rows are already one per file name, so plain counts are distinct-object counts.
+    counts = o.agg(*[F.count(F.when(c, F.lit(1))).alias(k) for k, c in conds.items()])
     pairs = ", ".join(f"'{k}', `{k}`" for k in QUALITY_ISSUES)
     return counts.selectExpr(f"stack({len(QUALITY_ISSUES)}, {pairs}) AS (issue, n_objects)")
 

@@ -331,14 +331,15 @@ def copy_to_relational(df: DataFrame, declared: list, url: str, table: str,
     Rejected rows (too long, too precise, null where not nullable) go to a
     quarantine table and are not loaded. Returns the loaded rows.
     """
-    from vendalake.operators.quality import schema_violations
+    from vendalake.operators.quality import violation_checks
     from vendalake.sources.jdbc import write_jdbc
     cols = [d.name for d in declared]
-    rows = df.select(*cols).withColumn("_row", F.monotonically_increasing_id())
-    bad = schema_violations(rows, declared, ["_row"]).select("_row").distinct()
-    rejected = rows.join(bad, "_row", "left_semi")
-    loaded = rows.join(bad, "_row", "left_anti").drop("_row")
-    write_table(rejected.drop("_row"), zones.quarantine(f"jdbc_{table}"))
+    checks = violation_checks(declared, set(cols))
+    bad = F.exists(F.array(*checks), lambda v: v.isNotNull()) if checks else F.lit(False)
+    rows = df.select(*cols).withColumn("_rejected", bad)
+    rejected = rows.where(F.col("_rejected")).drop("_rejected")
+    loaded = rows.where(~F.col("_rejected")).drop("_rejected")
+    write_table(rejected, zones.quarantine(f"jdbc_{table}"))
     write_jdbc(loaded, url, table, declared, driver=driver)
     return loaded
 
