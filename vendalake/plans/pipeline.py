@@ -277,12 +277,14 @@ def run_register_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reports(orders: DataFrame, customers: DataFrame, products: DataFrame,
                     zones: Zones) -> DataFrame:
     """Write the five reports to the curated zone and return them stacked, as read back."""
-    from vendalake.plans.reports import PROJECT_REPORTS, stacked_reports
+    from vendalake.plans.reports import PROJECT_REPORTS, REPORT_KEYS, orders_per_key, stacked_reports
     spark = orders.sparkSession
     dims = {"customers": customers, "products": products}
+    # Orders are scanned once per foreign key; the five reports share the two aggregates.
+    per_key = {dim: orders_per_key(orders, fk).checkpoint() for dim, fk in REPORT_KEYS.items()}
     published = {}
     for name, (fn, dim, _, _) in PROJECT_REPORTS.items():
-        write_table(fn(orders, dims[dim]), zones.report(name), schema_policy="replace")
+        write_table(fn(orders, dims[dim], per_key[dim]), zones.report(name), schema_policy="replace")
         published[name] = read_table(spark, zones.report(name))
     return stacked_reports(published)
 
@@ -498,3 +500,29 @@ ADD_NULLABLE_COLUMN_SQL = (f"SELECT op, change_ts, id, customer_id, product_id,
 WRITE_PARTITIONED_PRODUCTS_SQL = FULL_LOAD_PRODUCTS_SQL
 LAND_SNAPSHOT_SQL = (f"SELECT 'I' AS op, TIMESTAMPTZ '2024-01-01 00:00:00+00' AS change_ts, id, name, email, sexo "
                      f"FROM customer_landing WHERE {snapshot_filter_sql()}")
+
+
+def _stacked_reports_sql(orders: str, customers: str, products: str) -> str:
+    """The five reports over the given relations, stacked as (report, group_value, measure)."""
+    return f"""
+WITH o AS ({orders}), c AS ({customers}), p AS ({products})
+SELECT 'sales_by_customer' AS report, c.name AS group_value, CAST(SUM(o.total) AS DOUBLE) AS measure
+FROM o JOIN c ON o.customer_id = c.id GROUP BY c.name
+UNION ALL
+SELECT 'sales_by_category', p.category, CAST(SUM(o.total) AS DOUBLE) FROM o JOIN p ON o.product_id = p.id
+GROUP BY p.category
+UNION ALL
+SELECT 'orders_by_customer', c.name, CAST(COUNT(o.id) AS DOUBLE) FROM o JOIN c ON o.customer_id = c.id
+GROUP BY c.name
+UNION ALL
+SELECT 'avg_order_by_customer', c.name, CAST(SUM(o.total) AS DOUBLE) / COUNT(o.total)
+FROM o JOIN c ON o.customer_id = c.id GROUP BY c.name
+UNION ALL
+SELECT 'quantity_by_category', p.category, CAST(SUM(o.quantity) AS DOUBLE) FROM o JOIN p ON o.product_id = p.id
+GROUP BY p.category
+"""
+
+
+PUBLISH_CURATED_REPORTS_SQL = _stacked_reports_sql(FULL_LOAD_ORDERS_SQL, FULL_LOAD_CUSTOMERS_SQL,
+                                                   FULL_LOAD_PRODUCTS_SQL)
+NIGHTLY_REFRESH_SQL = _stacked_reports_sql(CDC_APPLY_ORDERS_SQL, CDC_APPLY_CUSTOMERS_SQL, CDC_APPLY_PRODUCTS_SQL)

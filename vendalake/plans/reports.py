@@ -36,8 +36,9 @@ def orders_per_key(orders: DataFrame, fk: str) -> DataFrame:
                  F.count("quantity").alias("n_quantity")))
 
 
-def _join_dimension(orders: DataFrame, dim: DataFrame, fk: str, attr: str) -> DataFrame:
-    per_key = orders_per_key(orders, fk)
+def _join_dimension(orders: DataFrame, dim: DataFrame, fk: str, attr: str,
+                    per_key: DataFrame | None = None) -> DataFrame:
+    per_key = per_key if per_key is not None else orders_per_key(orders, fk)
     d = dim.select(F.col("id").alias(fk), F.col(attr))
     return per_key.join(d, fk, "inner")
 
@@ -46,44 +47,46 @@ def _sum_money(c: str) -> Column:
     return F.sum(c).cast(MONEY)
 
 
-def sales_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_customer(orders: DataFrame, customers: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
     """Total sales per customer name (namesakes combined, null names one group)."""
-    j = _join_dimension(orders, customers, "customer_id", "name")
+    j = _join_dimension(orders, customers, "customer_id", "name", per_key)
     out = j.groupBy("name").agg(_sum_money("sum_total").alias("total_sales"))
     return _ranked(out, "total_sales", "name")
 
 
-def sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category(orders: DataFrame, products: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
     """Total sales per product category, as stored."""
-    j = _join_dimension(orders, products, "product_id", "category")
+    j = _join_dimension(orders, products, "product_id", "category", per_key)
     out = j.groupBy("category").agg(_sum_money("sum_total").alias("total_sales"))
     return _ranked(out, "total_sales", "category")
 
 
-def orders_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def orders_by_customer(orders: DataFrame, customers: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
     """Number of orders (non-null order ids) per customer name."""
-    j = _join_dimension(orders, customers, "customer_id", "name")
+    j = _join_dimension(orders, customers, "customer_id", "name", per_key)
     out = j.groupBy("name").agg(F.sum("n_ids").cast("bigint").alias("num_orders"))
     return _ranked(out, "num_orders", "name")
 
 
-def avg_order_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def avg_order_by_customer(orders: DataFrame, customers: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
     """Mean of the non-null order totals per customer name, as a double."""
-    j = _join_dimension(orders, customers, "customer_id", "name")
+    j = _join_dimension(orders, customers, "customer_id", "name", per_key)
     n = F.sum("n_total")
     avg = F.when(n > 0, F.sum("sum_total").cast("double") / n)
     out = j.groupBy("name").agg(avg.alias("avg_order_total"))
     return _ranked(out, "avg_order_total", "name")
 
 
-def quantity_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
+def quantity_by_category(orders: DataFrame, products: DataFrame, per_key: DataFrame | None = None) -> DataFrame:
     """Units sold per product category; zeros count, null if every quantity is null."""
-    j = _join_dimension(orders, products, "product_id", "category")
+    j = _join_dimension(orders, products, "product_id", "category", per_key)
     out = j.groupBy("category").agg(F.sum("sum_quantity").cast("bigint").alias("total_quantity"))
     return _ranked(out, "total_quantity", "category")
 
 
 # The five reports: name -> (function, dimension table, group column, measure column).
+# Each takes (orders, dimension, per_key); per_key is the orders aggregate by the
+# dimension's foreign key, which callers may compute once and share.
 PROJECT_REPORTS = {
     "sales_by_customer": (sales_by_customer, "customers", "name", "total_sales"),
     "sales_by_category": (sales_by_category, "products", "category", "total_sales"),
@@ -107,6 +110,9 @@ def stacked_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+REPORT_KEYS = {"customers": "customer_id", "products": "product_id"}
+
+
 # --- further sales reports -------------------------------------------------
 
 def customer_order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
