@@ -69,3 +69,22 @@ def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> tuple
             elif x != y:
                 return False, f"{ra} != {rb}"
     return True, "ok"
+
+
+def comparable_rows(df, ref: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Collect ``df``; when a date lies beyond Python's year 9999, compare such columns as text."""
+    try:
+        return [tuple(r) for r in df.collect()], ref
+    except ValueError:
+        from pyspark.sql import functions as F
+        cols = [F.col(f.name).cast("string") if f.dataType.typeName() in ("date", "timestamp") else F.col(f.name)
+                for f in df.schema.fields]
+        rows = [tuple(x.lstrip("+") if isinstance(x, str) else x for x in r) for r in df.select(*cols).collect()]
+
+        def text(x):
+            if isinstance(x, dt.datetime):
+                return str(x.astimezone(dt.timezone.utc).replace(tzinfo=None) if x.tzinfo else x)
+            if isinstance(x, dt.date):
+                return str(x)
+            return x.removesuffix("+00") if isinstance(x, str) else x
+        return rows, [tuple(text(x) for x in r) for r in ref]

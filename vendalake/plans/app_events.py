@@ -298,3 +298,59 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 def run_monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(events_for_analysis(spark, data_dir))
+
+
+# --- reference SQL (DuckDB dialect) over app_event_json ----------------------------
+
+
+def _json_field(path: str, kind: str) -> str:
+    """A typed JSON field: null when missing, null or of another JSON type."""
+    types = {"bigint": "('BIGINT', 'UBIGINT')", "double": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+             "varchar": "('VARCHAR')"}[kind]
+    getter = f"json_extract_string(body, '{path}')" if kind == "varchar" else \
+        f"CAST(json_extract(body, '{path}') AS {kind.upper()})"
+    return f"CASE WHEN json_type(body, '{path}') IN {types} THEN {getter} END"
+
+
+EVENTS_SQL = f"""
+SELECT {_json_field('$.user.id', 'bigint')} AS user_id, {_json_field('$.user.state', 'varchar')} AS state,
+       {_json_field('$.event.timestamp', 'bigint')} AS t, {_json_field('$.event.page', 'varchar')} AS page,
+       {_json_field('$.event.action', 'varchar')} AS action,
+       {_json_field('$.event.product_id', 'bigint')} AS product_id,
+       {_json_field('$.event.quantity', 'bigint')} AS quantity, {_json_field('$.event.price', 'double')} AS price
+FROM (SELECT DISTINCT body FROM app_event_json)
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.event') = 'OBJECT'
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(to_timestamp(t) AS DATE) AS event_date, COUNT(DISTINCT user_id) AS n_users, COUNT(*) AS n_events
+FROM ({EVENTS_SQL}) WHERE t IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_CONVERSION_RATES_SQL = f"""
+SELECT product_id,
+       COUNT(*) FILTER (WHERE page = 'product_details' AND action IN ('view_page', 'click_link')) AS n_views,
+       COUNT(*) FILTER (WHERE action = 'add_to_cart') AS n_adds,
+       COUNT(*) FILTER (WHERE action = 'purchase') AS n_purchases,
+       CAST(COUNT(*) FILTER (WHERE action = 'purchase') AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE page = 'product_details' AND action IN ('view_page', 'click_link')), 0)
+         AS conversion
+FROM ({EVENTS_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+EVENT_REVENUE_BY_STATE_SQL = f"""
+SELECT state, SUM(price * quantity) AS revenue, COUNT(*) AS n_purchases, COUNT(DISTINCT user_id) AS n_buyers
+FROM ({EVENTS_SQL}) WHERE action = 'purchase' GROUP BY state
+"""
+
+EVENT_SESSIONS_SQL = f"""
+WITH e AS (SELECT * FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND t IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - LAG(t) OVER (PARTITION BY user_id ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS new_s
+      FROM e),
+s AS (SELECT *, SUM(new_s) OVER (PARTITION BY user_id ORDER BY t, new_s DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, to_timestamp(MIN(t)) AS session_start, to_timestamp(MAX(t)) AS session_end,
+       COUNT(*) AS n_events, COUNT(*) FILTER (WHERE action = 'purchase') AS n_purchases,
+       SUM(price * quantity) FILTER (WHERE action = 'purchase') AS revenue
+FROM s GROUP BY user_id, sid
+"""
