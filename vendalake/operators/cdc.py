@@ -75,8 +75,11 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: tuple[str, ...] =
         F.when(is_update, F.col("_c_" + col)).otherwise(F.col(col)).alias(col)
         if col in shared else F.col(col)
         for col in target.columns])
-    inserts = (valid.where(F.col(op_col) == F.lit("I"))
-               .join(target.select(*key_cols), key_cols, "left_anti"))
+    # Keys of the (small) change set that the target holds: a semi-join that
+    # streams the target's key column past the change keys, so the target is
+    # never shuffled when the change set is small enough to broadcast.
+    present = target.select(*key_cols).join(valid.select(*key_cols), key_cols, "left_semi")
+    inserts = valid.where(F.col(op_col) == F.lit("I")).join(present, key_cols, "left_anti")
     return updated.unionByName(_as_target_rows(inserts, target))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vendalake.operators.cdc import merge_changes
+from vendalake.operators.cdc import latest_per_key, merge_changes
 from vendalake.session import new_run_folder
 from vendalake.sources.landing import Landing, table_columns
 from vendalake.sources.tables import current_location, read_table, table_exists, write_table
@@ -106,7 +106,10 @@ def apply_changes(changes: DataFrame, zones: Zones, table: str, mode: str = "str
     target = read_table(spark, zones.table(table))
     preview(target, f"{table} before merge")
     batch = stage_changes(changes, zones, table) if stage else changes
-    merged = merge_changes(target, batch.drop("file_name"), mode=mode)
+    # Compact once (one row per changed key) and cut the lineage: both merge
+    # branches read the compacted batch.
+    latest = latest_per_key(batch.drop("file_name")).checkpoint()
+    merged = merge_changes(target, latest, mode=mode, compact=False)
     write_table(merged, zones.table(table), mode="overwrite", schema_policy="merge")
     result = read_table(spark, zones.table(table))
     preview(result, f"{table} after merge")
