@@ -14,6 +14,7 @@ from vendalake.operators.learn import (kmeans_fixed_point, propensity_scores, re
                                        session_features, standardize)
 from vendalake.plans.app_events import events_for_analysis, session_events
 from vendalake.sources.landing import Landing, table_columns
+from vendalake.streaming.jobs import ORDERS_CDC_STREAM_SQL as _CURRENT_ORDERS_SQL
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -128,3 +129,13 @@ def run_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = propensity_scores(feats, F.col("session_start") < F.lit(cut))
     return scored.select("user_id", F.timestamp_seconds("session_start").alias("session_start"),
                          "label", "p_purchase")
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------------
+
+CUSTOMER_RFM_SQL = f"""
+SELECT customer_id,
+       (epoch_us(TIMESTAMPTZ '2024-01-01 00:00:00+00') - epoch_us(MAX(change_ts))) / 86400000000.0 AS recency_days,
+       COUNT(*) AS frequency, CAST(SUM(total) AS DECIMAL(20,2)) AS monetary
+FROM ({_CURRENT_ORDERS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -354,3 +354,74 @@ SELECT user_id, to_timestamp(MIN(t)) AS session_start, to_timestamp(MAX(t)) AS s
        SUM(price * quantity) FILTER (WHERE action = 'purchase') AS revenue
 FROM s GROUP BY user_id, sid
 """
+
+_USER_FIELDS = [("id", "bigint"), ("name", "varchar"), ("sex", "varchar"), ("address", "varchar"),
+                ("ip", "varchar"), ("state", "varchar"), ("latitude", "double"), ("longitude", "double")]
+_EVENT_FIELDS = [("timestamp", "bigint"), ("page", "varchar"), ("action", "varchar"), ("product_id", "bigint"),
+                 ("quantity", "bigint"), ("estoque_id", "bigint"), ("price", "double"),
+                 ("estoque_id_number", "bigint")]
+
+FLATTEN_APP_EVENTS_SQL = f"""
+SELECT file_name,
+       {', '.join(f"{_json_field('$.user.' + n, k)} AS user_{n}" for n, k in _USER_FIELDS)},
+       {_json_field('$.event.timestamp', 'bigint')} AS timestamp,
+       to_timestamp({_json_field('$.event.timestamp', 'bigint')}) AS event_time,
+       {', '.join(f"{_json_field('$.event.' + n, k)} AS {n}" for n, k in _EVENT_FIELDS[1:])}
+FROM (SELECT DISTINCT file_name, body FROM app_event_json)
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.event') = 'OBJECT'
+"""
+
+UNKNOWN_EVENT_PRODUCTS_SQL = f"""
+SELECT product_id, COUNT(*) AS n_events, to_timestamp(MIN(t)) AS first_seen, to_timestamp(MAX(t)) AS last_seen
+FROM ({EVENTS_SQL}) WHERE product_id IS NOT NULL
+  AND product_id NOT IN (SELECT id FROM product_landing WHERE id IS NOT NULL)
+GROUP BY product_id
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', CAST(to_timestamp(t) AS DATE)) AS m
+           FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND t IS NOT NULL),
+f AS (SELECT user_id, MIN(m) AS cohort FROM a GROUP BY user_id),
+c AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, a.m) AS INTEGER) AS month_offset, COUNT(*) AS n_users
+      FROM a JOIN f USING (user_id) GROUP BY ALL)
+SELECT CAST(c.cohort AS DATE) AS cohort_month, c.month_offset, c.n_users,
+       c.n_users / s.n_users AS retention
+FROM c JOIN c AS s ON s.cohort = c.cohort AND s.month_offset = 0
+"""
+
+_SESSION_EVENTS_SQL = f"""
+WITH e AS (SELECT * FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND t IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - LAG(t) OVER (PARTITION BY user_id ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS new_s
+      FROM e)
+SELECT *, SUM(new_s) OVER (PARTITION BY user_id ORDER BY t, new_s DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g
+"""
+
+PAGE_FUNNEL_SQL = f"""
+WITH s AS ({_SESSION_EVENTS_SQL}),
+a AS (SELECT user_id, sid, MIN(t) FILTER (WHERE action = 'add_to_cart') AS fa FROM s GROUP BY ALL),
+c AS (SELECT s.user_id, s.sid, a.fa, MIN(s.t) FILTER (WHERE s.action = 'checkout' AND s.t >= a.fa) AS fc
+      FROM s JOIN a USING (user_id, sid) GROUP BY ALL),
+p AS (SELECT c.user_id, c.sid, c.fa, c.fc, COUNT(*) FILTER (WHERE s.action = 'purchase' AND s.t >= c.fc) AS np
+      FROM s JOIN c USING (user_id, sid) GROUP BY ALL)
+SELECT * FROM (VALUES (1, 'visit'), (2, 'add_to_cart'), (3, 'checkout'), (4, 'purchase')) AS k(step, step_name)
+JOIN (SELECT COUNT(*) AS n1, COUNT(fa) AS n2, COUNT(fc) AS n3, COUNT(*) FILTER (WHERE np > 0) AS n4 FROM p) ON TRUE
+"""
+PAGE_FUNNEL_SQL = f"""
+SELECT CAST(step AS INTEGER) AS step, step_name,
+       CASE step WHEN 1 THEN n1 WHEN 2 THEN n2 WHEN 3 THEN n3 ELSE n4 END AS n_sessions
+FROM ({PAGE_FUNNEL_SQL})
+"""
+
+CART_ABANDONMENT_SQL = f"""
+WITH s AS ({_SESSION_EVENTS_SQL}),
+a AS (SELECT user_id, sid, MIN(t) AS session_start, MIN(t) FILTER (WHERE action = 'add_to_cart') AS fa
+      FROM s GROUP BY ALL)
+SELECT a.user_id, to_timestamp(a.session_start) AS session_start,
+       COUNT(*) FILTER (WHERE s.action = 'add_to_cart') AS n_cart_adds,
+       SUM(s.price * s.quantity) FILTER (WHERE s.action = 'add_to_cart') AS cart_value
+FROM a JOIN s USING (user_id, sid)
+WHERE a.fa IS NOT NULL
+GROUP BY a.user_id, a.sid, a.session_start, a.fa
+HAVING COUNT(*) FILTER (WHERE s.action = 'purchase' AND s.t >= a.fa) = 0
+"""
