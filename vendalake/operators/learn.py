@@ -31,30 +31,34 @@ def _nearest(features: list[str], centres: list[list[float]]) -> Column:
 
 
 def kmeans_fixed_point(df: DataFrame, features: list[str], k: int = 4, seed: int = 7,
-                       max_rounds: int = 100) -> DataFrame:
+                       max_rounds: int = 200) -> DataFrame:
     """Assign ``segment`` (0..k-1) so that every row is nearest to its own segment's mean.
 
-    MLlib's k-means|| gives the start; Lloyd rounds then continue, with the
-    assignment evaluated as a column expression against the k centres and the
-    centres recomputed by a grouped mean, until no row changes segment. Each
-    round's assignment is checkpointed.
+    MLlib runs k-means|| and Lloyd iterations until its centres stop moving;
+    our own rounds then confirm (or reach) the fixed point. Each round is one
+    grouped aggregate over the (checkpointed) rows that computes, for the
+    assignment to the current centres, the new means and how many rows changed
+    segment since the previous centres. Only k centres travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(df)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="_features").fit(vec)
+    rows = df.checkpoint()
+    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
+    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol="_features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = df.withColumn("segment", _nearest(features, centres)).checkpoint()
+    previous = None
     for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.mean(f).alias(f) for f in features]).collect()
-        by_seg = {r["segment"]: [r[f] for f in features] for r in means}
-        centres = [by_seg.get(i, centres[i]) for i in range(len(centres))]
-        nxt = assigned.withColumn("_next", _nearest(features, centres))
-        moved = nxt.where(F.col("_next") != F.col("segment"))
-        if moved.isEmpty():
+        seg = _nearest(features, centres)
+        moved = (seg != _nearest(features, previous)).cast("long") if previous else F.lit(1)
+        stats = rows.groupBy(seg.alias("_s")).agg(
+            *[F.mean(f).alias(f) for f in features], F.sum(moved).alias("_moved")).collect()
+        if previous is not None and sum(r["_moved"] for r in stats) == 0:
             break
-        assigned = nxt.withColumn("segment", F.col("_next")).drop("_next").checkpoint()
-    return assigned.withColumn("segment", F.col("segment").cast("int"))
+        by_seg = {r["_s"]: [r[f] for f in features] for r in stats}
+        previous, centres = centres, [by_seg.get(i, centres[i]) for i in range(len(centres))]
+    else:
+        raise RuntimeError("k-means did not reach a fixed point")
+    return rows.withColumn("segment", _nearest(features, centres).cast("int"))
 
 
 # --- recommendations ---------------------------------------------------------------
@@ -139,7 +143,8 @@ def propensity_scores(features: DataFrame, train_before: Column) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
-    x = features.withColumn("_log_value", F.log1p("cart_value")).withColumn("_log_events", F.log1p("n_events"))
+    x = (features.withColumn("_log_value", F.log1p("cart_value"))
+         .withColumn("_log_events", F.log1p("n_events")).checkpoint())
     cols = SESSION_FEATURES + ["_log_value", "_log_events"]
     train = x.where(train_before)
     score = x.where(~train_before)
