@@ -76,3 +76,29 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 def event_seconds(c: str | Column = "event.timestamp") -> Column:
     """Event time from epoch seconds, as a timestamp."""
     return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
+
+
+def nest_flat(flat: DataFrame) -> DataFrame:
+    """Inverse of flattening: user_<field> columns into ``user``, event fields into ``event``.
+
+    ``user`` is null when every user_ column is null.
+    """
+    user_cols = [F.col(f"user_{f.name}").alias(f.name) for f in USER_TYPE.fields]
+    any_user = F.lit(False)
+    for f in USER_TYPE.fields:
+        any_user = any_user | F.col(f"user_{f.name}").isNotNull()
+    user = F.when(any_user, F.struct(*user_cols))
+    event = F.struct(*[F.col(f.name) for f in EVENT_TYPE.fields])
+    keep = [c for c in flat.columns if not c.startswith("user_") and c not in {f.name for f in EVENT_TYPE.fields}
+            and c != "event_time"]
+    return flat.select(*keep, user.alias("user"), event.alias("event"))
+
+
+def write_json_objects(events: DataFrame, folder: str) -> None:
+    """Write events as JSON lines (one object per event, null fields left out)."""
+    events.select("user", "event").write.mode("errorifexists").json(folder)
+
+
+def read_json_objects(spark, folder: str) -> DataFrame:
+    """Read JSON event lines back with the nested event schema (no inference pass)."""
+    return spark.read.schema(BODY_TYPE).json(folder)
