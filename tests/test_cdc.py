@@ -119,3 +119,18 @@ def test_replay_equals_merging_file_by_file(spark, raw):
     t = spark.createDataFrame(SNAPSHOT[:3], SCHEMA)
     got = sorted(tuple(r) for r in replay_batches(t, c).collect())
     assert got == sorted(expect)
+
+
+def test_next_time_per_key_across_chunks(spark):
+    import random
+    from vendalake.operators.cdc import next_time_per_key
+    rnd = random.Random(3)
+    times = {k: sorted(rnd.sample(range(0, 40000), 25)) for k in (1, 2)}
+    data = [(k, T(2023, 1, 1) + dt.timedelta(seconds=s)) for k, ts_ in times.items() for s in ts_]
+    df = spark.createDataFrame(data, "id long, change_ts timestamp")
+    got = {(r["id"], r["change_ts"]): r["nxt"] for r in next_time_per_key(df, ("id",), "change_ts", "nxt",
+                                                                          chunk_seconds=600).collect()}
+    for k, ts_ in times.items():
+        stamps = [T(2023, 1, 1) + dt.timedelta(seconds=s) for s in ts_]
+        for a, b in zip(stamps, stamps[1:] + [None]):
+            assert got[(k, a)] == b

@@ -141,13 +141,31 @@ def history_scd2(log: DataFrame, image_cols: list[str], keys: tuple[str, ...] =
     """Type-2 history: one version per kept insert or update, valid until the key's next change."""
     cand = log.where(F.col(op_col).isin(*VALID_OPS) & F.col(order_by).isNotNull())
     one = _one_per_key_time(cand.select(*keys, order_by, op_col, *image_cols), keys, order_by)
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    with_next = one.withColumn("valid_to", F.lead(order_by).over(w))
+    with_next = next_time_per_key(one, keys, order_by, "valid_to")
     versions = with_next.where(F.col(op_col).isin("I", "U"))
     return versions.select(*keys, *image_cols, F.col(order_by).alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+def next_time_per_key(df: DataFrame, keys: tuple[str, ...], order_by: str, out: str,
+                      chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: the key's next ``order_by`` time (null for its last row).
+
+    Times must be unique per key. Rows are windowed per (key, time chunk), so a
+    key with a huge history is spread over many tasks; the next time across a
+    chunk boundary comes from a window over one summary row per (key, chunk).
+    """
+    key_cols = list(keys)
+    e = df.withColumn("_chunk", F.floor(F.unix_seconds(order_by) / F.lit(chunk_seconds)))
+    local = Window.partitionBy(*key_cols, "_chunk").orderBy(order_by)
+    e = e.withColumn("_next_local", F.lead(order_by).over(local))
+    chunks = e.groupBy(*key_cols, "_chunk").agg(F.min(order_by).alias("_first"))
+    chunks = chunks.withColumn("_next_chunk", F.lead("_first").over(Window.partitionBy(*key_cols).orderBy("_chunk")))
+    j = e.join(chunks.select(*key_cols, "_chunk", "_next_chunk"), [*key_cols, "_chunk"])
+    return (j.withColumn(out, F.coalesce(F.col("_next_local"), F.col("_next_chunk")))
+            .drop("_chunk", "_next_local", "_next_chunk"))
+
+
 def _one_per_key_time(df: DataFrame, keys: tuple[str, ...], order_by: str) -> DataFrame:
     """Keep one row per (key, time), choosing the greatest image deterministically."""
     others = [c for c in df.columns if c not in keys and c != order_by]
