@@ -43,7 +43,7 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: tuple[str, ...] =
                   compact: bool = True) -> DataFrame:
     """Apply each key's latest change to a table.
 
-    ``strict`` (the source project's rule): ``D`` deletes every target row of a
+    ``strict`` (delete, update, insert only new keys): ``D`` deletes every target row of a
     present key; ``U`` overwrites every column the change carries on those rows,
     nulls included; ``I`` inserts the change as one row only for an absent key.
     An insert for a present key, an update or delete for an absent key, and any
