@@ -1 +1 @@
-"""functions"""
+"""Column functions: Unicode normalisation, white space, name keys and e-mail checks."""

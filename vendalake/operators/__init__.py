@@ -1 +1 @@
-"""operators"""
+"""Operators: change compaction and merges, quality checks, numbering, sessions, graphs, learning."""

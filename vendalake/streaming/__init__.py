@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs that keep tables and reports current as objects land."""
