@@ -82,3 +82,22 @@ def test_components_long_chain_and_hub(spark):
     df = spark.createDataFrame(edges, "id long, value string")
     got = {r["id"]: (r["component"], r["size"]) for r in connected_components(df).collect()}
     assert got == brute_components(edges)
+
+
+def test_identity_clusters_match_union_find(spark, data_root):
+    import os
+
+    from vendalake.plans.analytics import identity_clusters
+    from vendalake.sources.landing import Landing
+    customers = Landing(spark, os.path.join(data_root, "sf0.01")).table("customers")
+    edges = []
+    for r in customers.select("id", "email").collect():
+        e = r["email"]
+        if e is None:
+            continue
+        e = e.strip().lower()
+        if e and "@" in e:
+            edges.append((r["id"], e))
+    want = {k: v for k, v in brute_components(edges).items() if v[1] >= 2}
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(customers).collect()}
+    assert got == want
