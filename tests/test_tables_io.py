@@ -87,3 +87,18 @@ def test_jdbc_declared_types_and_range_reads(spark):
     assert back.rdd.getNumPartitions() == 4
     got = sorted((r[0], r[1], r[2]) for r in back.collect())
     assert got == sorted((i, n, decimal.Decimal(p).quantize(decimal.Decimal("0.01"))) for i, n, p in rows)
+
+
+def test_csv_header_drift_keeps_added_column(spark, scratch):
+    from pyspark.sql.types import LongType
+
+    from vendalake.sources.csv import scan_csv_by_header, write_csv
+    old = spark.createDataFrame([(i, f"n{i}") for i in range(50)], "id long, name string")
+    new = spark.createDataFrame([(100, "x", "F"), (101, None, "M")], "id long, name string, sexo string")
+    folder = f"{scratch}/public/customers"
+    write_csv(old.coalesce(1), f"{folder}/a")
+    write_csv(new.coalesce(1), f"{folder}/b")
+    back = scan_csv_by_header(spark, folder, {"id": LongType()}, pattern="*/part-*.csv")
+    got = sorted((r["id"], r["name"], r["sexo"]) for r in back.collect())
+    assert got == sorted([(i, f"n{i}", None) for i in range(50)] + [(100, "x", "F"), (101, None, "M")])
+    assert back.where(F.col("file_name").isNull()).count() == 0
