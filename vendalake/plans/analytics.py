@@ -35,10 +35,12 @@ def total_quantiles(joined: DataFrame, accuracy: int = 100_000) -> DataFrame:
 
 
 def run_approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order total per category."""
     return total_quantiles(_orders_with_category(spark, data_dir))
 
 
 def run_approx_distinct_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers and exact order counts per category."""
     joined = _orders_with_category(spark, data_dir).where(F.col("customer_id").isNotNull())
     return joined.groupBy("category").agg(
         F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("approx_customers"),
@@ -59,6 +61,7 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products drawing at least one percent of the events that name a product."""
     return heavy_hitters(events_for_analysis(spark, data_dir))
 
 
@@ -71,6 +74,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 
 def run_customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked, transitively, by e-mail addresses they have shared."""
     return identity_clusters(Landing(spark, data_dir).table("customers"))
 
 
@@ -93,11 +97,13 @@ REFERENCE_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def run_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer from the current orders."""
     orders = current_rows(Landing(spark, data_dir).table("orders").select(*table_columns("orders")))
     return rfm(orders, REFERENCE_TIME)
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four customer segments from standardised RFM features (k-means fixed point)."""
     r = run_customer_rfm(spark, data_dir).where(F.col("recency_days").isNotNull() & F.col("monetary").isNotNull())
     feats = r.select("customer_id", "recency_days",
                      F.log1p(F.col("frequency").cast("double")).alias("log_frequency"),
@@ -115,6 +121,7 @@ def _catalog_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def run_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unbought catalog products per app user, by own interest then popularity."""
     ev, catalog = _catalog_events(spark, data_dir)
     return recommend(ev, catalog)
 
@@ -123,6 +130,7 @@ PROPENSITY_CUTOFF = dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
 
 
 def run_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability for later visits, from a model trained on earlier ones."""
     tagged = session_events(events_for_analysis(spark, data_dir))
     feats = session_features(tagged)
     cut = int(PROPENSITY_CUTOFF.timestamp())

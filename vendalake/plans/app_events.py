@@ -25,6 +25,7 @@ def ingest(raw: DataFrame, zones: Zones) -> DataFrame:
 
 
 def run_ingest_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse uploaded event objects into the typed events table; quarantine invalid ones."""
     return ingest(Landing(spark, data_dir).events(), run_zones(spark, "ingest-events"))
 
 
@@ -45,6 +46,7 @@ def flatten(events: DataFrame) -> DataFrame:
 
 
 def run_flatten_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per valid event for SQL users, with the event time as a timestamp."""
     return flatten(_valid_events(spark, data_dir))
 
 
@@ -54,6 +56,7 @@ def to_json_lines(events: DataFrame) -> DataFrame:
 
 
 def run_event_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid event serialised back to one line of JSON text."""
     return to_json_lines(_valid_events(spark, data_dir))
 
 
@@ -82,6 +85,7 @@ def object_names(events: DataFrame, prefix: str = "evento") -> DataFrame:
 
 
 def run_event_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object name for writing each event back, numbered by event time then source object."""
     return object_names(_valid_events(spark, data_dir))
 
 
@@ -126,6 +130,7 @@ def feed_quality(raw: DataFrame) -> DataFrame:
 
 
 def run_event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded objects per data-quality issue, zero counts included."""
     return feed_quality(Landing(spark, data_dir).events())
 
 
@@ -154,10 +159,12 @@ def daily_activity(events: DataFrame, approximate: bool = False) -> DataFrame:
 
 
 def run_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active app users and events per UTC day."""
     return daily_activity(events_for_analysis(spark, data_dir))
 
 
 def run_approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per UTC day (HyperLogLog), exact event counts."""
     return daily_activity(events_for_analysis(spark, data_dir), approximate=True).select(
         "event_date", "approx_users", "n_events")
 
@@ -178,6 +185,7 @@ def conversion_by_product(events: DataFrame) -> DataFrame:
 
 
 def run_product_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, cart additions, purchases and view-to-purchase conversion per product."""
     return conversion_by_product(events_for_analysis(spark, data_dir))
 
 
@@ -190,6 +198,7 @@ def revenue_by_state(events: DataFrame) -> DataFrame:
 
 
 def run_event_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App purchase revenue, purchases and buyers per user state, highest revenue first."""
     return revenue_by_state(events_for_analysis(spark, data_dir))
 
 
@@ -203,6 +212,7 @@ def unknown_products(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
 
 
 def run_unknown_event_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids named by app events but missing from the catalog, with first and last sightings."""
     catalog = Landing(spark, data_dir).table("products").select("id")
     return unknown_products(events_for_analysis(spark, data_dir), catalog)
 
@@ -227,6 +237,7 @@ def sessions(tagged: DataFrame) -> DataFrame:
 
 
 def run_event_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per app user (30-minute inactivity rule) computed in one batch."""
     return sessions(session_events(events_for_analysis(spark, data_dir)))
 
 
@@ -257,6 +268,7 @@ def funnel(tagged: DataFrame) -> DataFrame:
 
 
 def run_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits reaching cart, checkout (after the first cart addition) and purchase (after that)."""
     return funnel(session_events(events_for_analysis(spark, data_dir)))
 
 
@@ -274,6 +286,7 @@ def abandoned_carts(tagged: DataFrame) -> DataFrame:
 
 
 def run_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with a cart addition and no purchase afterwards, with the abandoned cart value."""
     return abandoned_carts(session_events(events_for_analysis(spark, data_dir)))
 
 
@@ -297,6 +310,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 
 def run_monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-activity month's users active again k months later."""
     return cohort_retention(events_for_analysis(spark, data_dir))
 
 

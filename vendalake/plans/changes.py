@@ -21,19 +21,23 @@ CUSTOMER_IMAGE = ["op", "name", "email", "sexo"]
 
 
 def run_latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer id's latest change, the compaction that feeds every merge."""
     return latest_per_key(Landing(spark, data_dir).changes("customers"))
 
 
 def run_ignored_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest customer changes the strict merge drops, with the reason."""
     landing = Landing(spark, data_dir)
     return ignored_changes(landing.snapshot("customers"), landing.changes("customers", keep_file=False))
 
 
 def run_change_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids whose latest changes share a commit time but differ in content."""
     return latest_ties(Landing(spark, data_dir).changes("customers"), CUSTOMER_IMAGE)
 
 
 def run_dedup_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer change rows, with the first file that holds each."""
     changes = Landing(spark, data_dir).changes("customers")
     return deduplicate_changes(changes, table_columns("customers"))
 
@@ -45,11 +49,13 @@ def customers_at(log: DataFrame, moment: dt.datetime) -> DataFrame:
 
 def run_customers_as_of(spark: SparkSession, data_dir: str,
                         moment: dt.datetime = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The customers table as it stood at a past moment, from snapshot and changes."""
     log = Landing(spark, data_dir).table("customers").select(*table_columns("customers"))
     return customers_at(log, moment)
 
 
 def run_customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of customers: one row per version with its validity interval."""
     log = Landing(spark, data_dir).table("customers").select(*table_columns("customers"))
     zones = run_zones(spark, "customer-history")
     path = f"{zones.processed}/customer_history"
@@ -58,6 +64,7 @@ def run_customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert, update and delete rows that turn the product snapshot into the merged table."""
     landing = Landing(spark, data_dir)
     before = landing.snapshot("products")
     after = merge_changes(before, landing.changes("products", keep_file=False))
@@ -97,6 +104,7 @@ def replay_change_files(changes: DataFrame, zones: Zones, table: str,
 
 
 def run_cdc_replay_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers rebuilt by merging each change file as its own batch, in file-name order, resumably."""
     from vendalake.plans.pipeline import full_load
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "replay-customers")
@@ -130,10 +138,12 @@ def reconcile(landing: Landing) -> DataFrame:
 
 
 def run_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing and merged row counts per source table."""
     return reconcile(Landing(spark, data_dir))
 
 
 def run_current_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by category on the merged (current) orders and products, published to the curated zone."""
     zones = run_zones(spark, "current-sales")
     orders = load_and_merge(spark, data_dir, "orders", zones=zones)
     products = load_and_merge(spark, data_dir, "products", zones=zones)

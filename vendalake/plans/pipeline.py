@@ -136,38 +136,47 @@ def _full_load_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def run_full_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the customer snapshot into the processed customers table (schema merge)."""
     return _full_load_job(spark, data_dir, "customers")
 
 
 def run_full_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the product snapshot into the processed products table (schema merge)."""
     return _full_load_job(spark, data_dir, "products")
 
 
 def run_full_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order snapshot into the processed orders table (schema merge)."""
     return _full_load_job(spark, data_dir, "orders")
 
 
 def run_cdc_apply_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer change files into the processed customers table (strict rule)."""
     return load_and_merge(spark, data_dir, "customers").select(*table_columns("customers"))
 
 
 def run_cdc_apply_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the product change files into the processed products table (strict rule)."""
     return load_and_merge(spark, data_dir, "products").select(*table_columns("products"))
 
 
 def run_cdc_apply_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order change files into the processed orders table (strict rule)."""
     return load_and_merge(spark, data_dir, "orders").select(*table_columns("orders"))
 
 
 def run_cdc_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer change files as a plain upsert."""
     return load_and_merge(spark, data_dir, "customers", mode="upsert").select(*table_columns("customers"))
 
 
 def run_cdc_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order change files as a plain upsert."""
     return load_and_merge(spark, data_dir, "orders", mode="upsert").select(*table_columns("orders"))
 
 
 def run_stage_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the customer change files as a table whose schema the batch replaces."""
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "stage-customers")
     staged = stage_changes(landing.changes("customers"), zones, "customers")
@@ -199,6 +208,7 @@ def later_columns(source_columns: DataFrame, table: str) -> tuple[list[str], lis
 
 
 def run_add_nullable_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add later source columns to a processed orders table in place; existing rows read null."""
     landing = Landing(spark, data_dir)
     original, added = later_columns(landing.source_columns(), "orders")
     zones = run_zones(spark, "add-column")
@@ -209,6 +219,7 @@ def run_add_nullable_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_schema_merge_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append change rows carrying a new column to a stored table, evolving its schema."""
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "merge-write")
     path = zones.table("customers")
@@ -219,6 +230,7 @@ def run_schema_merge_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_schema_enforced_write(spark: SparkSession, data_dir: str, cutoff: str = "20230501") -> DataFrame:
+    """Append change batches under an enforced schema; a batch with an unknown column is rejected."""
     from vendalake.sources.landing import object_name
     from vendalake.sources.tables import SchemaMismatchError
     landing = Landing(spark, data_dir)
@@ -239,6 +251,7 @@ def run_schema_enforced_write(spark: SparkSession, data_dir: str, cutoff: str =
 
 
 def run_write_partitioned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store products partitioned by category and register the partitions."""
     from vendalake.sources.catalog import register_tables
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "partitioned-products")
@@ -268,6 +281,7 @@ def register_processed(spark: SparkSession, zones: Zones, database: str = "venda
 
 
 def run_register_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the processed tables in the catalog and count the rows each name returns."""
     from vendalake.sources.catalog import registered_counts
     zones = run_zones(spark, "register")
     full_load_all(spark, data_dir, zones)
@@ -293,6 +307,7 @@ def publish_reports(orders: DataFrame, customers: DataFrame, products: DataFrame
 
 
 def run_publish_curated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five reports to the curated zone and return them stacked."""
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "publish")
     return publish_reports(landing.snapshot("orders"), landing.snapshot("customers"),
@@ -306,6 +321,7 @@ def snapshot_image(df: DataFrame, load_time) -> DataFrame:
 
 
 def run_land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the customer snapshot as CSV objects with a header, insert flag and load time."""
     import datetime as dt
 
     from vendalake.sources.csv import land_csv_objects, read_csv
@@ -356,6 +372,7 @@ def extract_relational(spark: SparkSession, url: str, table: str, key: str, boun
 
 
 def run_jdbc_round_trip(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
+    """Copy products into a relational table with declared types and extract them back by key ranges."""
     import uuid
 
     from vendalake.plans.quality import declared_columns
@@ -429,6 +446,7 @@ def nightly(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:
 
 
 def run_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh: full loads if missing, new change files merged, tables registered, reports published."""
     return nightly(spark, data_dir, run_zones(spark, "nightly"))
 
 

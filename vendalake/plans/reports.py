@@ -213,54 +213,67 @@ def _snap(spark, data_dir: str, *tables: str):
 
 
 def run_sales_by_customer(spark, data_dir: str) -> DataFrame:
+    """Total sales per customer name over the snapshot orders, highest first."""
     return sales_by_customer(*_snap(spark, data_dir, "orders", "customers"))
 
 
 def run_sales_by_category(spark, data_dir: str) -> DataFrame:
+    """Total sales per product category over the snapshot orders, highest first."""
     return sales_by_category(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_orders_by_customer(spark, data_dir: str) -> DataFrame:
+    """Number of orders per customer name, most first."""
     return orders_by_customer(*_snap(spark, data_dir, "orders", "customers"))
 
 
 def run_avg_order_by_customer(spark, data_dir: str) -> DataFrame:
+    """Mean order total per customer name, highest first."""
     return avg_order_by_customer(*_snap(spark, data_dir, "orders", "customers"))
 
 
 def run_quantity_by_category(spark, data_dir: str) -> DataFrame:
+    """Units sold per product category, most first."""
     return quantity_by_category(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_customer_order_summary(spark, data_dir: str) -> DataFrame:
+    """Orders, spend, mean total and units per customer id, including customers without orders."""
     return customer_order_summary(*_snap(spark, data_dir, "orders", "customers"))
 
 
 def run_customers_without_orders(spark, data_dir: str) -> DataFrame:
+    """Customer ids that no order refers to."""
     return customers_without_orders(*_snap(spark, data_dir, "orders", "customers"))
 
 
 def run_products_without_sales(spark, data_dir: str) -> DataFrame:
+    """Catalog products that no order bought."""
     return products_without_sales(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_top_customers_per_category(spark, data_dir: str) -> DataFrame:
+    """The ten highest-spending customers of each category."""
     return top_customers_per_category(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_product_sales_ranking(spark, data_dir: str) -> DataFrame:
+    """Products ranked by revenue within their category, with units sold."""
     return product_sales_ranking(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_category_sales_share(spark, data_dir: str) -> DataFrame:
+    """Each category's revenue and share of all revenue."""
     return category_sales_share(*_snap(spark, data_dir, "orders", "products"))
 
 
 def run_order_status_summary(spark, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per stored status spelling."""
     return order_status_summary(*_snap(spark, data_dir, "orders"))
 
 
 def run_sales_rollup_category_status(spark, data_dir: str) -> DataFrame:
+    """Revenue and orders by category and status, with category subtotals and a total."""
     return sales_rollup_category_status(*_snap(spark, data_dir, "orders", "products"))
 
 
