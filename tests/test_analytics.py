@@ -99,3 +99,17 @@ def test_identity_clusters_use_history(spark, small_dir):
     assert out.where(F.col("cluster_id") > F.col("id")).count() == 0
     customers = Landing(spark, small_dir).table("customers")
     assert out.join(customers.select("id").distinct(), "id", "left_anti").count() == 0
+
+
+def test_approx_daily_users_within_five_percent(spark, mid_dir):
+    from vendalake.plans import app_events as E
+    ev = events_for_analysis(spark, mid_dir)
+    approx = E.daily_activity(ev, approximate=True)
+    exact = E.daily_activity(ev).withColumnRenamed("n_events", "exact_events")
+    j = approx.join(exact, "event_date", "full_outer")
+    assert j.count() == exact.count()
+    bad = j.where(F.col("approx_users").isNull() | F.col("n_users").isNull()
+                  | (F.col("n_events") != F.col("exact_events"))
+                  | ((F.col("n_users") == 0) & (F.col("approx_users") != 0))
+                  | (F.abs(F.col("approx_users") - F.col("n_users")) > 0.05 * F.col("n_users")))
+    assert bad.count() == 0
