@@ -82,3 +82,36 @@ def test_object_names_match_python(spark, raw):
         want[f] = f"evento{i}_{stamp}.json"
     got = {r["source_file"]: r["event_name"] for r in object_names(valid).collect()}
     assert {f: got[f] for f in want} == want
+
+
+def test_feed_quality_matches_python(spark, raw):
+    from vendalake.plans.app_events import feed_quality
+    objects = {}
+    for r in raw.select("file_name", "landed_at", "body").collect():
+        objects[r["file_name"]] = (r["landed_at"], r["body"])
+    by_body = {}
+    for f, (_, b) in objects.items():
+        by_body.setdefault(b, set()).add(f)
+    want = dict.fromkeys(["invalid", "null_user", "missing_price", "quantity_not_number", "ms_timestamp",
+                          "zero_coordinates", "late_arrival", "duplicate_body"], 0)
+    for f, (landed, body) in objects.items():
+        if expected(body) is None:
+            want["invalid"] += 1
+            continue
+        obj = json.loads(body)
+        ev, user = obj["event"], obj.get("user")
+        want["null_user"] += user is None
+        want["missing_price"] += ev.get("price") is None
+        q = ev.get("quantity")
+        want["quantity_not_number"] += q is not None and not (isinstance(q, (int, float)) and not isinstance(q, bool))
+        ts = typed(ev.get("timestamp"), "bigint")
+        want["ms_timestamp"] += ts is not None and ts >= 100_000_000_000
+        if isinstance(user, dict):
+            lat, lon = typed(user.get("latitude"), "double"), typed(user.get("longitude"), "double")
+            want["zero_coordinates"] += lat == 0 and lon == 0
+        if ts is not None and ts < 100_000_000_000:
+            landed_s = landed.replace(tzinfo=dt.timezone.utc).timestamp() if landed.tzinfo is None else landed.timestamp()
+            want["late_arrival"] += landed_s - ts > 3600
+        want["duplicate_body"] += len(by_body[body]) > 1
+    got = {r["issue"]: r["n_objects"] for r in feed_quality(raw).collect()}
+    assert got == want
