@@ -3,17 +3,18 @@
 A document is its set of word shingles. Its sketch holds, for each of
 ``REGISTERS`` hash functions, the smallest hash of the set on an exponential
 scale, cut to one byte. Sketches of parts merge by maximum, and equal registers
-grow likelier with the sets' similarity. Bands of registers therefore bring
-similar sets together; registers and set sizes jointly give the likelihood of
-each similarity, and pairs for which the least similarity is implausible go no
-further; the rest are compared on their full shingle sets.
-
-Equal sets are collapsed first, so thousands of copies cost one comparison. In a
-band's group every set is compared with the smallest id only. Once the links
-found so have been followed, groups that still hold sets of different components
-are searched between components, a few best partners per set and component at a
-time, until none is left to check. So no group emits all its pairs, and no link
-between components is skipped.
+grow likelier with the sets' similarity, so bands of registers bring similar sets
+together. Equal sets are collapsed first: thousands of copies count as one.
+
+The smallest id in a band's group is its pivot. Two sets that share a band share
+its pivot, and the many bands of a family have few pivots, so sets are dealt by
+pivot and not by band. Registers and set sizes jointly give the likelihood of each
+similarity; a lone pair for which the least similarity is implausible goes no
+further. The full sets of every other group meet in a task, which compares them
+until each is known to link to another component or not, and reports one link for
+each two components that it joins. So no group emits its pairs, and none that
+share a band is skipped. A group with more than ``TILE_SHINGLES`` is cut into
+blocks, and each two blocks meet in a task.
 
 With 4 registers to a band and 32 bands, a pair at similarity 0.8 shares no band
 once in ten million times. Null and empty texts have no shingle and link to none.
@@ -44,8 +45,8 @@ BAND_REGISTERS = 4
 BASE = 1.1
 #: A pair is dropped if the least similarity is this much less likely (natural log) than the best one.
 IMPLAUSIBLE = 12.0
-#: Sets of a band's group compared in one task.
-GROUP_BLOCK = 4096
+#: Shingles of a group's block that are held in one task.
+TILE_SHINGLES = 4_000_000
 
 _rng = np.random.default_rng(20240117)
 _FACTORS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -120,26 +121,6 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
         scan, f"doc_id {kind}, n_shingles bigint, print1 bigint, print2 bigint, registers binary")
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar."""
-
-    def similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        sides = []
-        for column in (ours, theirs):
-            own = []
-            for texts in texts_of(column):
-                hashes, bounds = shingle_sets(texts, size)
-                own += [hashes[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            sides.append(own)
-        both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)]
-        return pa.array([100 * n >= percent * (len(a) + len(b) - n) for n, a, b in zip(both, *sides)], pa.bool_())
-
-    texts = documents.select("doc_id", "text")
-    return (pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b"))
-
-
 def _plausible_udf(percent: int) -> Column:
     def judge(ours: pa.Array, theirs: pa.Array, our_size: pa.Array, their_size: pa.Array) -> pa.Array:
         ours, theirs = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, REGISTERS) for x in (ours, theirs))
@@ -147,43 +128,66 @@ def _plausible_udf(percent: int) -> Column:
     return F.arrow_udf(judge, "boolean")
 
 
-def _across(percent: int, partners: int):
-    """Plausible pairs between components in each group of a tile: up to ``partners`` for a set and component."""
+def joining_links(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that together connect all sets connected by similar pairs."""
+    count = len(bounds) - 1
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    sizes, mark = np.diff(bounds), np.zeros(len(distinct), np.int32)
+    component, done, links = np.arange(count), np.zeros(count, bool), []
+    while True:
+        largest = np.bincount(component).argmax()  # its members meet all others when those have their turn
+        todo = np.flatnonzero(~done & (component != largest))
+        if not len(todo):
+            return links
+        for x in todo if links else todo[:1]:
+            if component[x] == largest:
+                continue
+            done[x] = True
+            fits = np.minimum(sizes, sizes[x]) * 100 >= np.maximum(sizes, sizes[x]) * percent
+            others = np.flatnonzero(fits & ~done & (component != component[x]))
+            if not len(others):
+                continue
+            own = codes[bounds[x]:bounds[x + 1]]
+            mark[own] = 1
+            size = sizes[others]
+            ends = np.cumsum(size)
+            both = np.add.reduceat(mark[codes[np.repeat(bounds[others] - ends + size, size) + np.arange(ends[-1])]], ends - size)
+            mark[own] = 0
+            for y in others[both * 100 >= percent * (size + sizes[x] - both)]:
+                if component[y] != component[x]:
+                    component[component == component[y]] = component[x]
+                    links.append((x, y))
+
+
+def _links_of_tiles(size: int, percent: int):
+    """Joining links of each tile's documents; rows arrive sorted by tile."""
+
+    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        sets, bounds = [], [np.zeros(1, np.int64)]
+        for texts in texts_of(rows["text"]):
+            hashes, own = shingle_sets(texts, size)
+            sets.append(hashes)
+            bounds.append(own[1:] + bounds[-1][-1])
+        hashes, bounds, ids, tile = np.concatenate(sets), np.concatenate(bounds), rows["id"].to_numpy(), rows["tile"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1).tolist(), len(tile)]
+        found = [(ids[a + x], ids[a + y]) for a, b in zip(cuts, cuts[1:])
+                 for x, y in joining_links(hashes[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], percent)]
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["a", "b"])
 
-    def search(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in groups:
-            held.append(batch)
-            tiles = pa.Table.from_batches(held)
-            last = tiles["tile"][-1]
-            ready = int(np.searchsorted(tiles["tile"].to_numpy(), last.as_py()))
+        for batch in batches:
+            if held and batch["tile"][0] == held[-1]["tile"][-1] == batch["tile"][-1]:
+                held.append(batch)
+                continue
+            rows = pa.Table.from_batches([*held, batch])
+            ready = int(np.argmax(rows["tile"].to_numpy() == rows["tile"][-1].as_py()))
             if ready:
-                yield from pairs(tiles[:ready])
-                held = tiles[ready:].combine_chunks().to_batches()
+                yield from links(rows[:ready])
+            held = rows[ready:].to_batches()
         if held:
-            yield from pairs(pa.Table.from_batches(held))
-
-    def pairs(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
-        tile, ids, component, size = (tiles[name].to_numpy() for name in ("tile", "id", "component", "n_shingles"))
-        registers = np.frombuffer(b"".join(tiles["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        order = np.lexsort((component, tile))
-        cuts = np.flatnonzero(np.diff(tile[order])) + 1
-        found = []
-        for group in np.split(order, cuts):
-            borders = np.flatnonzero(np.diff(component[group])) + 1
-            for a, b in zip([0, *borders[:-1]], borders):
-                rest = group[b:]
-                for x in group[a:b]:
-                    y = rest[np.minimum(size[x], size[rest]) * 100 >= np.maximum(size[x], size[rest]) * percent]
-                    y = y[plausible(registers[x], registers[y], size[x], size[y], percent)]
-                    if len(y):
-                        equal = (registers[x] == registers[y]).sum(-1)
-                        y = y[np.lexsort((ids[y], -equal, component[y]))]
-                        rank = np.arange(len(y)) - np.searchsorted(component[y], component[y])
-                        found += [(ids[x], ids[z], bool(r == partners)) for z, r in zip(y[rank <= partners], rank[rank <= partners])]
-        if found:
-            a, b, more = map(list, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(more)], ["a", "b", "more"])
+            yield from links(pa.Table.from_batches(held))
 
     return search
 
@@ -204,37 +208,23 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND_REGISTERS - 1)), lambda i: F.concat(
         F.substring("registers", i * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS)), F.encode(F.chr(i + 32), "UTF-8")))
     keyed = sets.select("id", F.explode(bands).alias("band"))
-    groups = keyed.groupBy("band").agg(F.min("id").alias("b"), F.count("id").alias("members")).where("members > 1")
-    shared = keyed.join(groups, "band").checkpoint()
-
-    sketches = sets.select("id", "n_shingles", "registers")
-    ours, theirs = (sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in sketches.columns)) for side in "ab")
-    pairs = (shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-             .join(ours, F.col("a") == F.col("id_a")).join(theirs, F.col("b") == F.col("id_b"))
-             .where(_plausible_udf(percent)("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")))
-    links = _confirm(pairs, documents, size, percent).checkpoint()
-    components = link_components(links).checkpoint()
-
-    partners = 4
-    while True:
-        labelled = (shared.join(components, "id", "left")
-                    .select("id", "band", "members", F.coalesce("component", "id").alias("component")))
-        mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("band"))
-        blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("int")
-        own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-        tiles = (labelled.join(mixed, "band").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .select("id", "component", F.xxhash64("band", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
-                 .join(sketches, "id").repartition("tile").sortWithinPartitions("tile"))
-        found = (tiles.select("tile", "id", "component", "n_shingles", "registers")
-                 .mapInArrow(_across(percent, partners), "a bigint, b bigint, more boolean")
-                 .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("more").alias("more"))
-                 .checkpoint())
-        links = links.union(_confirm(found, documents, size, percent)).checkpoint()
-        components = link_components(links).checkpoint()
-        if found.where("more").isEmpty():
-            break
-        partners *= 16
+    pivots = keyed.groupBy("band").agg(F.min("id").alias("pivot"), F.count("id").alias("n")).where("n > 1").drop("n")
+    members = keyed.join(pivots, "band").select("pivot", "id").distinct().join(sets.select("id", "n_shingles", "registers"), "id")
+    members = members.select("pivot", "id", "n_shingles", "registers").checkpoint()
+    groups = members.groupBy("pivot").agg(F.count("id").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
+    first = members.where("pivot = id").select("pivot", F.col("n_shingles").alias("size"), F.col("registers").alias("theirs"))
+    lone = (members.where("pivot <> id").join(groups.where("n = 2"), "pivot").join(first, "pivot")
+            .where(~_plausible_udf(percent)("registers", "theirs", "n_shingles", "size")).select("pivot"))
+
+    blocks = F.ceil(F.col("shingles") / TILE_SHINGLES).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    tiles = (members.select("pivot", "id").join(groups.join(lone, "pivot", "left_anti"), "pivot")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("id", F.xxhash64("pivot", F.least(own, "other"), F.greatest(own, "other")).alias("tile")))
+    links = (tiles.join(documents.select(F.col("doc_id").alias("id"), "text"), "id")
+             .repartition("tile").sortWithinPartitions("tile")
+             .mapInArrow(_links_of_tiles(size, percent), "a bigint, b bigint"))
+    components = link_components(links)
 
     reached = sets.select(*prints, "id").join(components, "id", "left").select(
         *prints, F.coalesce("component", "id").alias("component"))
