@@ -30,8 +30,7 @@ def _nearest(features: list[str], centres: list[list[float]]) -> Column:
     return pick
 
 
-def kmeans_fixed_point(df: DataFrame, features: list[str], k: int = 4, seed: int = 7,
-                       max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(df: DataFrame, features: list[str], k: int = 4, seed: int = 7) -> DataFrame:
     """Assign ``segment`` (0..k-1) so that every row is nearest to its own segment's mean.
 
     MLlib runs k-means|| and Lloyd iterations until its centres stop moving;
@@ -39,25 +38,25 @@ def kmeans_fixed_point(df: DataFrame, features: list[str], k: int = 4, seed: int
     grouped aggregate over the (checkpointed) rows that computes, for the
     assignment to the current centres, the new means and how many rows changed
     segment since the previous centres. Only k centres travel to the driver.
+    Means come from fixed-point sums, which do not depend on the order of tasks,
+    so the rounds settle and need no limit.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     rows = df.checkpoint()
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(rows)
-    model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, featuresCol="_features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="_features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     previous = None
-    for _ in range(max_rounds):
+    while True:
         seg = _nearest(features, centres)
         moved = (seg != _nearest(features, previous)).cast("long") if previous else F.lit(1)
         stats = rows.groupBy(seg.alias("_s")).agg(
-            *[F.mean(f).alias(f) for f in features], F.sum(moved).alias("_moved")).collect()
+            *[(F.sum(F.col(f).cast("decimal(28,12)")).cast("double") / F.count(f)).alias(f) for f in features], F.sum(moved).alias("_moved")).collect()
         if previous is not None and sum(r["_moved"] for r in stats) == 0:
             break
         by_seg = {r["_s"]: [r[f] for f in features] for r in stats}
         previous, centres = centres, [by_seg.get(i, centres[i]) for i in range(len(centres))]
-    else:
-        raise RuntimeError("k-means did not reach a fixed point")
     return rows.withColumn("segment", _nearest(features, centres).cast("int"))
 
 

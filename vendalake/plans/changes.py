@@ -15,7 +15,7 @@ from vendalake.plans.pipeline import (Zones, change_filter_sql, snapshot_filter_
 from vendalake.plans.reports import sales_by_category
 from vendalake.sources.landing import (LANDING_TABLES, SOURCE_COLUMNS, Landing, is_change,
                                        is_snapshot, table_columns)
-from vendalake.sources.tables import read_table, table_exists, write_table
+from vendalake.sources.tables import read_progress, read_table, record_progress, write_table
 
 CUSTOMER_IMAGE = ["op", "name", "email", "sexo"]
 
@@ -73,33 +73,22 @@ def run_product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- replay of change files one batch at a time ------------------------------
 
-def replay_change_files(changes: DataFrame, zones: Zones, table: str,
-                        files_per_commit: int = 64) -> DataFrame:
-    """Apply change files in file-name order, each as its own strict merge batch.
+def replay_change_files(changes: DataFrame, zones: Zones, table: str) -> DataFrame:
+    """Apply the change files that are new, in file-name order, each as its own strict merge batch.
 
-    Files are committed in groups: each group is folded into the table in one
-    pass (see ``replay_batches``) and the new table version is written before
-    the last file of the group is recorded as applied. A rerun resumes after the
-    recorded file, so no file is applied twice and a failed group is retried.
+    All of them are folded into the table in one pass (see ``replay_batches``) and
+    one new version. The last file is recorded with that version, so a rerun
+    resumes after the last file that the table has, wherever the job stopped.
     """
     spark = changes.sparkSession
-    progress_path = zones.progress(f"replay-{table}")
-    done = None
-    if table_exists(spark, progress_path):
-        done = read_table(spark, progress_path).agg(F.max("last_file")).first()[0]
+    progress = zones.progress(f"replay-{table}")
+    applied = read_progress(spark, progress, zones.table(table))
+    done = applied.agg(F.max("last_file")).first()[0] if applied is not None else None
     pending = changes if done is None else changes.where(F.col("file_name") > F.lit(done))
-    # The file list is metadata: one name per landed object.
-    files = [r[0] for r in pending.select("file_name").distinct().orderBy("file_name").collect()]
-    lo = done
-    for start in range(0, len(files), files_per_commit):
-        hi = files[min(start + files_per_commit, len(files)) - 1]
-        batch = changes.where(F.col("file_name") <= F.lit(hi))
-        if lo is not None:
-            batch = batch.where(F.col("file_name") > F.lit(lo))
-        target = read_table(spark, zones.table(table))
-        write_table(replay_batches(target, typed(batch)), zones.table(table))
-        write_table(spark.createDataFrame([(hi,)], "last_file string"), progress_path, mode="append")
-        lo = hi
+    last = pending.agg(F.max("file_name").alias("last_file")).first()[0]
+    if last is not None:
+        record_progress(spark.createDataFrame([(last,)], "last_file string"), progress, zones.table(table))
+        write_table(replay_batches(read_table(spark, zones.table(table)), typed(pending)), zones.table(table))
     return read_table(spark, zones.table(table))
 
 

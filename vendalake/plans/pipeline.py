@@ -9,6 +9,7 @@ a reader and a failed write leaves the previous version in place.
 from __future__ import annotations
 
 import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from vendalake.operators.cdc import latest_per_key, merge_changes
 from vendalake.session import new_run_folder
 from vendalake.sources.landing import Landing, table_columns
-from vendalake.sources.tables import current_location, read_table, table_exists, write_table
+from vendalake.sources.tables import (current_location, read_progress, read_table, record_progress, table_exists,
+                                      write_table)
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +77,8 @@ def run_zones(spark: SparkSession, label: str) -> Zones:
 
 
 def preview(df: DataFrame, label: str, n: int = 5) -> None:
-    """Log a table's schema and first rows (one small job)."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    log.info("%s schema: %s", label, df.schema.simpleString())
-    for row in df.limit(n).collect():
-        log.info("%s row: %s", label, tuple(row))
+    """Show a table's schema and first rows on standard error (one small job)."""
+    print(f"{label}: {df.schema.simpleString()}", *map(tuple, df.limit(n).collect()), sep="\n  ", file=sys.stderr)
 
 
 def full_load(snapshot: DataFrame, zones: Zones, table: str) -> DataFrame:
@@ -331,6 +329,8 @@ def run_land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{zones.raw}/public/customers"
     land_csv_objects(rows, folder)
     back = read_csv(spark, f"{folder}/LOAD*.csv", rows.schema)
+    if not (rows.exceptAll(back).isEmpty() and back.exceptAll(rows).isEmpty()):
+        raise ValueError(f"the objects in {folder} do not hold the rows written")
     preview(back, "landed customers")
     return back
 
@@ -412,7 +412,7 @@ def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: in
         extracted = extracted.select(*[F.col(c).alias(c.lower()) for c in extracted.columns])
         folder = f"{zones.raw}/public/{table}"
         files = land_csv_objects(snapshot_image(extracted, load_time), folder)
-        parts.append(spark.read.option("header", "true").csv(f"{folder}/LOAD*.csv")
+        parts.append(spark.read.options(header=True, multiLine=True, escape='"').csv(f"{folder}/LOAD*.csv")
                      .groupBy(F.col("_metadata.file_name").alias("file_name"))
                      .agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(table).alias("table_name"), "file_name", "n_rows"))
@@ -423,15 +423,14 @@ def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: in
 # --- the whole refresh ------------------------------------------------------------
 
 def merge_new_change_files(spark: SparkSession, landing: Landing, zones: Zones, table: str) -> DataFrame:
-    """Merge change files not applied before (one strict batch), then record them as applied."""
+    """Merge change files not applied before (one strict batch); a stop at any point applies none twice."""
     progress = zones.progress(f"applied-{table}")
     changes = landing.changes(table)
-    if table_exists(spark, progress):
-        changes = changes.join(read_table(spark, progress), "file_name", "left_anti")
-    files = changes.select("file_name").distinct()
-    merged = apply_changes(changes, zones, table)
-    write_table(files, progress, mode="append")
-    return merged
+    applied = read_progress(spark, progress, zones.table(table))
+    if applied is not None:
+        changes = changes.join(applied, "file_name", "left_anti")
+    record_progress(changes.select("file_name").distinct(), progress, zones.table(table))
+    return apply_changes(changes, zones, table)
 
 
 def nightly(spark: SparkSession, data_dir: str, zones: Zones) -> DataFrame:

@@ -130,14 +130,14 @@ def customer_order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct customer ids no order refers to, with their snapshot row count."""
-    ordered = orders.select(F.col("customer_id").alias("id")).where(F.col("id").isNotNull())
+    ordered = orders.select(F.col("customer_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     c = customers.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
     return c.join(ordered, "id", "left_anti")
 
 
 def products_without_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct product ids no order bought, with their (smallest) stored category."""
-    bought = orders.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull())
+    bought = orders.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     p = products.groupBy("id").agg(F.min("category").alias("category"))
     return p.join(bought, "id", "left_anti")
 
@@ -176,8 +176,7 @@ def category_sales_share(orders: DataFrame, products: DataFrame) -> DataFrame:
     j = _join_dimension(orders, products, "product_id", "category")
     rev = j.groupBy("category").agg(_sum_money("sum_total").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(F.col("revenue").isNull(), F.lit(0.0)).otherwise(
-        F.col("revenue").cast("double") / total.cast("double"))
+    share = F.try_divide(F.col("revenue").cast("double"), total.cast("double"))  # null if nothing was sold
     return rev.select("category", "revenue", F.coalesce(share, F.lit(0.0)).alias("share"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendalake.sources.tables import current_location
+from vendalake.sources.tables import current_location, read_table
 
 
 def register_tables(spark: SparkSession, paths: dict[str, str], database: str,
@@ -27,6 +27,10 @@ def register_tables(spark: SparkSession, paths: dict[str, str], database: str,
         spark.catalog.createTable(f"{database}.{prefix}{name}", path=where, source="parquet")
         if _is_partitioned(spark, full):
             spark.catalog.recoverPartitions(f"{database}.{prefix}{name}")
+        elif (schema := read_table(spark, path).schema) != spark.table(full).schema:
+            # Files written before a column was added lack it; the catalog must not take one of those as the model.
+            spark.sql(f"DROP TABLE {full}")
+            spark.catalog.createTable(f"{database}.{prefix}{name}", path=where, source="parquet", schema=schema)
         names.append(f"{database}.{prefix}{name}")
     return names
 

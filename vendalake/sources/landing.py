@@ -73,12 +73,6 @@ def is_change(file_col: str | Column = "file_name") -> Column:
     return object_name(file_col).rlike("^[0-9]")
 
 
-def capture_time(file_col: str | Column = "file_name") -> Column:
-    """Capture time of a change file, from its ``yyyyMMdd-HHmmss`` name prefix (UTC)."""
-    stamp = F.substring(object_name(file_col), 1, 15)
-    return F.to_timestamp(stamp, "yyyyMMdd-HHmmss")
-
-
 def snapshot_rows(landing: DataFrame, table: str | None = None) -> DataFrame:
     """Snapshot rows, projected to the processed-table columns when ``table`` is given."""
     rows = landing.where(is_snapshot())

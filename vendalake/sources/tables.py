@@ -72,6 +72,30 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v{version:08d}"
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """The version that the next overwrite makes; numbers of failed writes are not used again."""
+    return max(_all_version_numbers(spark, path), default=0) + 1
+
+
+def record_progress(applied: DataFrame, path: str, table_path: str) -> None:
+    """Note what the next version of a table will have applied, before that version is written.
+
+    Rows count only once their version is committed (``read_progress``), so a stop
+    between the two writes leaves the old progress with the old table.
+    """
+    spark = applied.sparkSession
+    rows = applied.withColumn("version", F.lit(next_version(spark, table_path)))
+    earlier = read_progress(spark, path, table_path)
+    write_table(rows if earlier is None else earlier.unionByName(rows), path)
+
+
+def read_progress(spark: SparkSession, path: str, table_path: str) -> DataFrame | None:
+    """What the committed versions of a table have applied, or None if nothing was recorded."""
+    if not table_exists(spark, path):
+        return None
+    return read_table(spark, path).where(F.col("version").isin(_versions(spark, table_path)))
+
+
 def current_location(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None when the table does not exist."""
     versions = _versions(spark, path)
@@ -132,8 +156,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", schema_policy
     if mode == "append" and current is not None:
         target = current
     elif mode in ("overwrite", "append"):
-        taken = _all_version_numbers(spark, path)
-        target = version_path(path, (max(taken) if taken else 0) + 1)
+        target = version_path(path, next_version(spark, path))
     else:
         raise ValueError(f"unknown write mode {mode!r}")
     writer = aligned.write.mode("append" if target == current else "errorifexists")
