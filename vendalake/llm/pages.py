@@ -48,7 +48,7 @@ _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "em
 def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
     """(path of containers, inside a link, block number, text) of the text outside boilerplate."""
     stack: list[tuple[str, bool]] = []  # open containers and boilerplate elements
-    path: list[str] = []
+    path = ["html"]
     hidden = link = block = at = 0
     for tag in _MARKUP.finditer(page):
         if at < tag.start() and not hidden:
@@ -88,7 +88,7 @@ def container_scores(page: str) -> dict[str, int]:
     """Characters of plain text less those of links, by the path of the container that holds them directly."""
     scores: dict[str, int] = defaultdict(int)
     for path, link, _, text in _text_runs(page):
-        if path and (size := len(text.strip())):
+        if size := len(text.strip()):
             scores[">".join(path)] += -size if link else size
     return {path: score for path, score in scores.items() if score > 0}
 

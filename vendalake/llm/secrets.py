@@ -42,7 +42,7 @@ _CODE = np.zeros(256, np.int64)
 _CODE[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"]] = np.arange(67)
 LETTERS = 67
 LEAST_RANDOM = 20
-LEAST_IDENTIFIER = 8
+LEAST_IDENTIFIER = 4
 LEAST_RATIO = 25.0
 
 

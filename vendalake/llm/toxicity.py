@@ -101,7 +101,7 @@ def _fit(buckets: np.ndarray, sizes: np.ndarray, sentences: np.ndarray, toxic: n
     toxic = toxic[sentences > 0]
     sentences = sentences[sentences > 0]
     if not toxic.any() or toxic.all():
-        return ToxicityModel(weights, -50.0)
+        return ToxicityModel(weights, -np.inf)
     document = np.repeat(np.repeat(np.arange(len(toxic)), sentences), sizes)
     seen = np.unique(buckets.astype(np.int64) * len(toxic) + document)
     in_all = np.bincount(seen // len(toxic), minlength=BUCKETS)
