@@ -2,7 +2,8 @@
 
 Two first-order character models are trained on the documents themselves. What
 the known patterns match labels random strings; long plain words and identifiers
-label the rest. Their transition counts are summed over all documents by Spark.
+label the rest; those long enough to be reported are left out, so that no string
+vouches for itself. Their transition counts are summed over all documents by Spark.
 A string is reported if the random model explains it better than the identifier
 model by ``LEAST_RATIO`` (natural log) or more. Strings that a known pattern has
 already claimed are left to it.
@@ -84,14 +85,15 @@ def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         column = batch.column(0).fill_null("")
         known = _known(column)
         for texts in texts_of(column):
-            total[0] += _pairs(texts, [(a, b) for _, a, b in _strings(texts, LEAST_IDENTIFIER)])
+            total[0] += _pairs(texts, [(a, b) for _, a, b in _strings(texts, LEAST_IDENTIFIER) if b - a < LEAST_RANDOM])
         values = [column[i].as_py()[a:b] for i, spans in enumerate(known) for a, b, _ in spans]
         values = [re.split(r"[^A-Za-z0-9+/_=-]", value.strip("\"'"))[-1] for value in values]
         for form in (str, str.upper):  # random strings are as random in capitals
             for texts in texts_of(pa.array(map(form, values), pa.string())):
-                random = _pairs(texts, [(a, b) for _, a, b in _strings(texts, 2)])
-                total[1] += random
-                total[0] -= random if form is str else 0
+                spans = [(a, b) for _, a, b in _strings(texts, LEAST_IDENTIFIER)]
+                total[1] += _pairs(texts, spans)
+                if form is str:
+                    total[0] -= _pairs(texts, [(a, b) for a, b in spans if b - a < LEAST_RANDOM])
     for random in (0, 1):
         some = np.flatnonzero(total[random])
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), random)), pa.array(some),
