@@ -82,46 +82,59 @@ def _evidence(column: pa.Array) -> pa.Array:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` labelled documents; labels are (doc_id, toxic)."""
-    sample = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    """Fit on at most ``rows`` labelled documents; labels are (doc_id, toxic).
+
+    Spark picks the evidence worth a weight; only that of the sample reaches the driver program.
+    """
+    spark = documents.sparkSession
+    sample = (labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    evidence = F.arrow_udf(_evidence, "struct<buckets:array<int>,sizes:array<int>>")
-    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("doc_id", "toxic", evidence("text").alias("e")).select("doc_id", "toxic", "e.*").toArrow())
-    found = found.take(np.argsort(found["doc_id"].to_numpy(), kind="stable"))
-    buckets = found["buckets"].combine_chunks().flatten().to_numpy()
-    sizes = found["sizes"].combine_chunks()
-    return _fit(buckets, sizes.flatten().to_numpy(), sizes.value_lengths().to_numpy(), found["toxic"].to_numpy() > 0)
-
-
-def _fit(buckets: np.ndarray, sizes: np.ndarray, sentences: np.ndarray, toxic: np.ndarray,
-         steps: int = 200, rate: float = 0.15, shrink: float = 2e-4) -> ToxicityModel:
-    """Maximise the likelihood of document labels by Adam over all documents at once, with L1 shrinkage."""
-    weights = np.zeros(BUCKETS, np.float32)
-    toxic = toxic[sentences > 0]
-    sentences = sentences[sentences > 0]
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(weights, -np.inf)
-    document = np.repeat(np.repeat(np.arange(len(toxic)), sentences), sizes)
-    seen = np.unique(buckets.astype(np.int64) * len(toxic) + document)
-    in_all = np.bincount(seen // len(toxic), minlength=BUCKETS)
-    in_toxic = np.bincount(seen // len(toxic), toxic[seen % len(toxic)], BUCKETS)
-    share, usual = in_toxic / np.maximum(in_all, 1), toxic.mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = in_all * (np.where(share > 0, share * np.log(share / usual), 0)
-                             + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - usual)), 0))
-    common = np.flatnonzero((share > usual) & (surprise >= LEAST_SURPRISE))
-    place = np.full(BUCKETS, len(common), np.int32)
+    evidence = F.arrow_udf(_evidence, "struct<buckets:array<int>,sizes:array<int>>").asNondeterministic()
+    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", evidence("text").alias("e"))
+             .select("doc_id", "toxic", "e.*").where(F.size("sizes") > 0).checkpoint())
+    usual = found.agg(F.avg("toxic")).first()[0]
+    if not usual or usual == 1:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -np.inf)
+    seen = (found.select("toxic", F.explode(F.array_distinct("buckets")).alias("bucket")).groupBy("bucket")
+            .agg(F.count("toxic").alias("n"), F.avg("toxic").alias("share")))
+    clean = F.when(F.col("share") < 1, (1 - F.col("share")) * F.log((1 - F.col("share")) / (1 - usual))).otherwise(0.0)
+    surprise = F.col("n") * (F.col("share") * F.log(F.col("share") / usual) + clean)
+    common = seen.where((F.col("share") > usual) & (surprise >= LEAST_SURPRISE)).select("bucket").toPandas()["bucket"].to_numpy()
+    place = np.full(BUCKETS, -1, np.int32)
     place[common] = np.arange(len(common))
-    at = place[buckets]
-    sentence = np.repeat(np.arange(len(sizes)), sizes)[at < len(common)]
-    at = at[at < len(common)]
-    bounds = np.append(0, np.cumsum(sentences))
+    shared = spark.sparkContext.broadcast(place)
+
+    def pick(buckets: pa.Array, sizes: pa.Array) -> pa.Array:
+        places, sentences = [], []
+        for own, size in zip(buckets, sizes):
+            at = shared.value[own.values.to_numpy()]
+            places.append(at[at >= 0])
+            sentences.append(np.repeat(np.arange(len(size), dtype=np.int32), size.values.to_numpy())[at >= 0])
+        return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.int32())) for x in (places, sentences)], ["places", "sentences"])
+
+    picked = found.select("doc_id", "toxic", F.size("sizes").alias("count"),
+                          F.arrow_udf(pick, "struct<places:array<int>,sentences:array<int>>")("buckets", "sizes").alias("p"))
+    picked = picked.select("doc_id", "toxic", "count", "p.*").toPandas().sort_values("doc_id", kind="stable")
+    bounds = np.append(0, np.cumsum(picked["count"]))
+    sentence = np.concatenate([own + first for own, first in zip(picked["sentences"], bounds)]).astype(np.int64)
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[common], bias = _fit(np.concatenate(list(picked["places"])).astype(np.int64), sentence, bounds,
+                                 picked["toxic"].to_numpy() > 0, len(common))
+    return ToxicityModel(weights, bias)
+
+
+def _fit(at: np.ndarray, sentence: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, count: int,
+         steps: int = 200, rate: float = 0.15, shrink: float = 2e-4) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of document labels by Adam over all documents at once, with L1 shrinkage.
+
+    Weight ``at[i]`` occurs in ``sentence[i]``; document d has sentences ``bounds[d]`` on.
+    """
+    sentences = np.diff(bounds)
     label = np.repeat(toxic, sentences)
-    w, b = np.zeros(len(common)), -5.0
+    w, b = np.zeros(count), -5.0
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, w[at], len(sizes)) + b
+        z = np.bincount(sentence, w[at], bounds[-1]) + b
         p = np.repeat(np.clip(noisy_or(z, bounds), 1e-9, 1), sentences)
         slope = np.where(label, -(1 - p) / p, 1.0) / (1 + np.exp(-np.clip(z, -60, 60)))
         gradient = np.append(np.bincount(at, slope[sentence], len(w)), slope.sum()) / len(toxic)
@@ -131,8 +144,7 @@ def _fit(buckets: np.ndarray, sizes: np.ndarray, sentences: np.ndarray, toxic: n
         w = w - move[:-1]
         w = np.sign(w) * np.maximum(0, np.abs(w) - rate * shrink * 50)
         b = min(b - move[-1], -2.0)
-    weights[common] = w
-    return ToxicityModel(weights, b)
+    return w, b
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
