@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendalake.operators.numbering import consecutive_ids
 from vendalake.operators.sessions import assign_sessions
 from vendalake.plans.pipeline import Zones, run_zones
-from vendalake.sources.events import (EVENT_TYPE, MILLIS_THRESHOLD, USER_TYPE, body_variant,
-                                      distinct_events, event_seconds, is_valid_event, split_objects)
+from vendalake.sources.events import (EVENT_TYPE, FIRST_SECOND, LAST_SECOND, MILLIS_THRESHOLD, USER_TYPE,
+                                      body_variant, distinct_events, event_micros, event_seconds, is_valid_event,
+                                      split_objects)
 from vendalake.sources.landing import Landing
 from vendalake.sources.tables import read_table, write_table
 
@@ -41,7 +42,7 @@ def flatten(events: DataFrame) -> DataFrame:
     out = events.select("file_name", *user, *event)
     cols = out.columns
     i = cols.index("timestamp") + 1
-    return out.withColumn("event_time", event_seconds("timestamp")).select(
+    return out.withColumn("event_time", F.timestamp_micros(event_micros("timestamp"))).select(
         *cols[:i], "event_time", *cols[i:])
 
 
@@ -74,14 +75,20 @@ def utc_stamp(seconds: Column) -> Column:
     return F.concat_ws("_", date, clock)
 
 
-def object_names(events: DataFrame, prefix: str = "evento") -> DataFrame:
-    """``<prefix><n>_<dd_MM_yyyy_HH_mm_ss>.json`` per event, numbered by time then file name."""
-    ts = F.col("event.timestamp")
-    keyed = events.select("file_name", ts.alias("_ts"))
-    numbered = consecutive_ids(keyed, [F.col("_ts").asc_nulls_last(), F.col("file_name").asc()], F.lit(0))
-    stamp = F.coalesce(utc_stamp(F.col("_ts")), F.lit("unknown"))
+def named_events(events: DataFrame, prefix: str = "evento") -> DataFrame:
+    """Events with ``event_name``: ``<prefix><n>_<dd_MM_yyyy_HH_mm_ss>.json``, numbered by time then file name."""
+    keyed = events.withColumn("_us", event_micros("event.timestamp"))
+    numbered = consecutive_ids(keyed, [F.col("_us").asc_nulls_last(), F.col("file_name").asc()], F.lit(0))
+    seconds = (F.col("_us") - F.pmod("_us", F.lit(1_000_000))) / 1_000_000
+    stamp = F.when(F.col("_us").isNull(), F.lit("unknown")).otherwise(utc_stamp(seconds.cast("bigint")))
     name = F.concat(F.lit(prefix), F.col("new_id").cast("string"), F.lit("_"), stamp, F.lit(".json"))
-    return numbered.select(F.col("file_name").alias("source_file"), name.alias("event_name"))
+    return numbered.select(*events.columns, name.alias("event_name"))
+
+
+def object_names(events: DataFrame, prefix: str = "evento") -> DataFrame:
+    """The name under which each event is written back, by the object that it came from."""
+    return (named_events(events.select("file_name", F.struct("event.timestamp").alias("event")), prefix)
+            .select(F.col("file_name").alias("source_file"), "event_name"))
 
 
 def run_event_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +160,8 @@ def daily_activity(events: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct users (exact, or HyperLogLog within about 1%) and events per UTC day."""
     users = (F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("approx_users")
              if approximate else F.count_distinct("user_id").alias("n_users"))
-    out = (events.where(F.col("t").isNotNull()).groupBy(_event_date(F.col("t")).alias("event_date"))
+    seconds = event_micros("t") / 1_000_000
+    out = (events.where(seconds.isNotNull()).groupBy(_event_date(seconds).alias("event_date"))
            .agg(users, F.count(F.lit(1)).alias("n_events")))
     return out
 
@@ -206,9 +214,9 @@ def unknown_products(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     ids = catalog_ids.select(F.col("id").alias("product_id")).where(F.col("product_id").isNotNull())
     out = (events.where(F.col("product_id").isNotNull()).join(ids, "product_id", "left_anti")
            .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_events"),
-                                      F.min("t").alias("_lo"), F.max("t").alias("_hi")))
-    return out.select("product_id", "n_events", event_seconds("_lo").alias("first_seen"),
-                      event_seconds("_hi").alias("last_seen"))
+                                      F.min(event_micros("t")).alias("_lo"), F.max(event_micros("t")).alias("_hi")))
+    return out.select("product_id", "n_events", F.timestamp_micros("_lo").alias("first_seen"),
+                      F.timestamp_micros("_hi").alias("last_seen"))
 
 
 def run_unknown_event_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,20 +249,20 @@ def run_event_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(session_events(events_for_analysis(spark, data_dir)))
 
 
-def _with_session_first(tagged: DataFrame, name: str, cond: Column,
-                        after: str | None = None) -> DataFrame:
-    """Join each event to its session's first time satisfying ``cond`` (and >= ``after``)."""
-    c = cond if after is None else cond & (F.col("t") >= F.col(after))
-    first = (tagged.where(c).groupBy("user_id", "session_start").agg(F.min("t").alias(name)))
-    return tagged.join(first, ["user_id", "session_start"], "left")
+_VISIT = ["user_id", "session_start"]
+
+
+def _first_in_visit(cond: Column) -> Column:
+    """First time in the event's visit at which ``cond`` holds. All of these share one shuffle and one sort."""
+    return F.min(F.when(cond, F.col("t"))).over(Window.partitionBy(*_VISIT))
 
 
 def funnel(tagged: DataFrame) -> DataFrame:
     """Sessions reaching visit, add_to_cart, checkout (after the first add), purchase (after that)."""
-    a = F.col("action")
-    x = _with_session_first(tagged, "_add", a == "add_to_cart")
-    x = _with_session_first(x, "_checkout", a == "checkout", after="_add")
-    x = _with_session_first(x, "_buy", a == "purchase", after="_checkout")
+    a, t = F.col("action"), F.col("t")
+    x = tagged.select(*_VISIT, "t", "action").withColumn("_add", _first_in_visit(a == "add_to_cart"))
+    x = x.withColumn("_checkout", _first_in_visit((a == "checkout") & (t >= F.col("_add"))))
+    x = x.withColumn("_buy", _first_in_visit((a == "purchase") & (t >= F.col("_checkout"))))
     per = x.groupBy("user_id", "session_start").agg(
         F.max(F.col("_add").isNotNull().cast("int")).alias("s2"),
         F.max(F.col("_checkout").isNotNull().cast("int")).alias("s3"),
@@ -274,10 +282,9 @@ def run_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandoned_carts(tagged: DataFrame) -> DataFrame:
     """Sessions with a cart addition and no purchase at or after the first one."""
-    a = F.col("action")
-    x = _with_session_first(tagged, "_add", a == "add_to_cart")
-    x = _with_session_first(x, "_buy", a == "purchase", after="_add")
-    add = a == "add_to_cart"
+    add = F.col("action") == "add_to_cart"
+    x = tagged.withColumn("_add", _first_in_visit(add))
+    x = x.withColumn("_buy", _first_in_visit((F.col("action") == "purchase") & (F.col("t") >= F.col("_add"))))
     per = x.where(F.col("_add").isNotNull() & F.col("_buy").isNull()).groupBy("user_id", "session_start").agg(
         F.count(F.when(add, 1)).alias("n_cart_adds"),
         F.sum(F.when(add, _purchase_value())).alias("cart_value"))
@@ -336,9 +343,15 @@ FROM (SELECT DISTINCT body FROM app_event_json)
 WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.event') = 'OBJECT'
 """
 
+def _event_time_sql(t: str) -> str:
+    """Event time of epoch seconds, or of milliseconds from 100,000,000,000 on; null outside the years 1 to 9999."""
+    return (f"CASE WHEN {t} BETWEEN {FIRST_SECOND} AND {MILLIS_THRESHOLD - 1} THEN make_timestamptz({t} * 1000000) "
+            f"WHEN {t} BETWEEN {MILLIS_THRESHOLD} AND {LAST_SECOND}999 THEN make_timestamptz({t} * 1000) END")
+
+
 DAILY_ACTIVE_USERS_SQL = f"""
-SELECT CAST(to_timestamp(t) AS DATE) AS event_date, COUNT(DISTINCT user_id) AS n_users, COUNT(*) AS n_events
-FROM ({EVENTS_SQL}) WHERE t IS NOT NULL GROUP BY 1
+SELECT CAST({_event_time_sql('t')} AS DATE) AS event_date, COUNT(DISTINCT user_id) AS n_users, COUNT(*) AS n_events
+FROM ({EVENTS_SQL}) GROUP BY 1 HAVING event_date IS NOT NULL
 """
 
 PRODUCT_CONVERSION_RATES_SQL = f"""
@@ -379,14 +392,14 @@ FLATTEN_APP_EVENTS_SQL = f"""
 SELECT file_name,
        {', '.join(f"{_json_field('$.user.' + n, k)} AS user_{n}" for n, k in _USER_FIELDS)},
        {_json_field('$.event.timestamp', 'bigint')} AS timestamp,
-       to_timestamp({_json_field('$.event.timestamp', 'bigint')}) AS event_time,
+       {_event_time_sql(_json_field('$.event.timestamp', 'bigint'))} AS event_time,
        {', '.join(f"{_json_field('$.event.' + n, k)} AS {n}" for n, k in _EVENT_FIELDS[1:])}
 FROM (SELECT DISTINCT file_name, body FROM app_event_json)
 WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.event') = 'OBJECT'
 """
 
 UNKNOWN_EVENT_PRODUCTS_SQL = f"""
-SELECT product_id, COUNT(*) AS n_events, to_timestamp(MIN(t)) AS first_seen, to_timestamp(MAX(t)) AS last_seen
+SELECT product_id, COUNT(*) AS n_events, MIN({_event_time_sql('t')}) AS first_seen, MAX({_event_time_sql('t')}) AS last_seen
 FROM ({EVENTS_SQL}) WHERE product_id IS NOT NULL
   AND product_id NOT IN (SELECT id FROM product_landing WHERE id IS NOT NULL)
 GROUP BY product_id

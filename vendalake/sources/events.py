@@ -2,10 +2,9 @@
 
 An uploaded object is valid when its body parses as exactly one JSON object
 whose ``event`` key holds an object. Validity is decided on Spark's VARIANT
-parse (strict JSON, no trailing text); typed values come from ``from_json``
-with the nested event schema, which keeps every field it can read and makes a
-missing key, a JSON null or a value of the wrong JSON type null. Unknown keys
-are dropped.
+parse (strict JSON, no trailing text, no key twice in one object). Each typed
+field takes its value from the same parse if its JSON type fits; a missing key, a
+JSON null or a value of another JSON type is null. Unknown keys are dropped.
 """
 
 from __future__ import annotations
@@ -30,6 +29,11 @@ BODY_TYPE = T.StructType([T.StructField("user", USER_TYPE), T.StructField("event
 
 # Epoch values at or above this are milliseconds, not seconds.
 MILLIS_THRESHOLD = 100_000_000_000
+# First and last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+# JSON types, as VARIANT names them, that fit a field's type. Integers fit double fields.
+_FITTING = {T.StringType(): "^STRING$", T.LongType(): "^BIGINT$", T.DoubleType(): "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"}
 
 
 def body_variant(body: str | Column = "body") -> Column:
@@ -43,9 +47,22 @@ def is_valid_event(body: str | Column = "body") -> Column:
     return F.try_variant_get(v, "$.event", "map<string,variant>").isNotNull()
 
 
+def _typed_object(parsed: Column, key: str, fields: T.StructType) -> Column:
+    """The object under ``key`` as a struct, or null if there is no object."""
+    values = []
+    for f in fields.fields:
+        path = f"$.{key}.{f.name}"
+        fits = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(_FITTING[f.dataType])
+        values.append(F.when(fits, F.try_variant_get(parsed, path, f.dataType.simpleString())).alias(f.name))
+    is_object = F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant")).startswith("OBJECT")
+    return F.when(is_object, F.struct(*values))
+
+
 def parse_body(body: str | Column = "body") -> Column:
     """Typed ``struct<user, event>`` of a body."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, BODY_TYPE)
+    parsed = body_variant(body)
+    return F.struct(_typed_object(parsed, "user", USER_TYPE).alias("user"),
+                    _typed_object(parsed, "event", EVENT_TYPE).alias("event"))
 
 
 def split_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +95,13 @@ def event_seconds(c: str | Column = "event.timestamp") -> Column:
     return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
 
 
+def event_micros(timestamp: str | Column) -> Column:
+    """Microseconds since the epoch of a time in seconds or milliseconds; null outside the years 1 to 9999."""
+    t = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return (F.when(t.between(FIRST_SECOND, MILLIS_THRESHOLD - 1), t * 1_000_000)
+            .when(t.between(MILLIS_THRESHOLD, LAST_SECOND * 1000 + 999), t * 1000))
+
+
 def nest_flat(flat: DataFrame) -> DataFrame:
     """Inverse of flattening: user_<field> columns into ``user``, event fields into ``event``.
 

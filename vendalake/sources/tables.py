@@ -164,3 +164,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", schema_policy
         writer = writer.partitionBy(*writer_cols)
     writer.parquet(target)
     return target
+
+
+def publish_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a frame as the next version of a table, as Parquet, ORC, JSON or CSV, and read it back.
+
+    Earlier versions stay readable until the new one is complete. Text formats carry no
+    types, so they are read with the frame's schema.
+    """
+    from vendalake.sources.csv import CSV_OPTIONS, read_csv, write_csv
+    spark = df.sparkSession
+    target = version_path(path, next_version(spark, path))
+    if file_format == "csv":
+        write_csv(df, target)
+        return read_csv(spark, target, df.schema)
+    options = {"timestampFormat": CSV_OPTIONS["timestampFormat"]} if file_format == "json" else {}
+    if file_format not in ("parquet", "orc", "json"):
+        raise ValueError(f"unknown file format {file_format!r}")
+    df.write.format(file_format).options(**options).mode("errorifexists").save(target)
+    return spark.read.schema(df.schema).format(file_format).options(**options).load(target)
