@@ -10,8 +10,9 @@ from vendalake.operators.sessions import assign_sessions
 from vendalake.plans.pipeline import Zones, run_zones
 from vendalake.sources.events import (EVENT_TYPE, FIRST_SECOND, LAST_SECOND, MILLIS_THRESHOLD, USER_TYPE,
                                       body_variant, distinct_events, event_micros, event_seconds, is_valid_event,
-                                      split_objects)
+                                      parse_body, split_objects)
 from vendalake.sources.landing import Landing
+from vendalake.sources.objects import write_objects
 from vendalake.sources.tables import read_table, write_table
 
 _DAY = 86400
@@ -96,6 +97,22 @@ def run_event_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_names(_valid_events(spark, data_dir))
 
 
+def write_event_objects(events: DataFrame, path: str) -> DataFrame:
+    """Write each event as a JSON object of its own, named by time, and read the objects back."""
+    named = named_events(events).select(F.col("event_name").alias("name"),
+                                        F.to_json(F.struct("user", "event")).alias("content"))
+    folder = write_objects(named, path)
+    stored = events.sparkSession.read.text(folder, wholetext=True)
+    back = stored.select(F.col("_metadata.file_name").alias("object_name"), parse_body("value").alias("_p"))
+    return back.select("object_name", "_p.user", "_p.event")
+
+
+def run_write_event_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ingested event written to the raw zone as its own named JSON object, as read back."""
+    zones = run_zones(spark, "event-objects")
+    return write_event_objects(_valid_events(spark, data_dir), f"{zones.raw}/mobile/events")
+
+
 # --- feed quality ------------------------------------------------------------
 
 QUALITY_ISSUES = ["invalid", "null_user", "missing_price", "quantity_not_number", "ms_timestamp",

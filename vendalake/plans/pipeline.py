@@ -12,7 +12,7 @@ import logging
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -248,19 +248,31 @@ def run_schema_enforced_write(spark: SparkSession, data_dir: str, cutoff: str =
     return read_table(spark, path).select(*base)
 
 
+def _category_key(category) -> Column:
+    """Partition value of a category. The letter in front keeps empty text apart from null."""
+    return F.concat(F.lit("c"), category)
+
+
+def write_by_category(products: DataFrame, path: str) -> None:
+    """Store products with one partition per category, compared exactly; the category column itself stays."""
+    write_table(products.withColumn("category_key", _category_key(F.col("category"))), path, partition_by=["category_key"])
+
+
+def read_category(spark: SparkSession, path: str, category: str | None) -> DataFrame:
+    """Products of one category; only its partition is read."""
+    stored = read_table(spark, path)
+    return stored.where(F.col("category_key").eqNullSafe(_category_key(F.lit(category)))).drop("category_key")
+
+
 def run_write_partitioned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store products partitioned by category and register the partitions."""
     from vendalake.sources.catalog import register_tables
-    landing = Landing(spark, data_dir)
     zones = run_zones(spark, "partitioned-products")
-    products = typed(landing.snapshot("products"))
     path = zones.table("products")
-    write_table(products, path, partition_by=["category"])
+    write_by_category(typed(Landing(spark, data_dir).snapshot("products")), path)
     register_tables(spark, {"products": path}, "vendas", prefix="partitioned_",
                     database_location=f"{zones.processed}/_catalog/vendas.db")
-    # Read with the written schema so partition values come back as the exact strings.
-    return (spark.read.schema(products.schema).parquet(current_location(spark, path))
-            .select(*table_columns("products")))
+    return read_table(spark, path).select(*table_columns("products"))
 
 
 # --- catalog, curated zone, raw-zone landing ----------------------------------
@@ -340,9 +352,22 @@ def run_land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBEDDED_DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def in_process_database_url(name: str) -> str:
-    """JDBC URL of an in-memory database visible only inside this Spark process."""
-    return f"jdbc:derby:memory:{name};create=true"
+#: Session setting with the JDBC URL of the relational database that the jobs use.
+DATABASE_SETTING = "spark.vendalake.jdbc.url"
+
+
+def database_url(spark: SparkSession, url: str | None = None) -> tuple[str, str | None]:
+    """JDBC URL and driver class: the given URL, the session's, or on a local master a new in-memory database.
+
+    On a cluster each executor would open an in-memory database of its own, so there a URL is required.
+    """
+    import uuid
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    if url:
+        return url, None
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors reach")
+    return f"jdbc:derby:memory:vendalake_{uuid.uuid4().hex[:8]};create=true", EMBEDDED_DERBY
 
 
 def copy_to_relational(df: DataFrame, declared: list, url: str, table: str,
@@ -371,29 +396,26 @@ def extract_relational(spark: SparkSession, url: str, table: str, key: str, boun
     return read_jdbc_ranges(spark, url, table, key, bounds[0], bounds[1], num_partitions, driver=driver)
 
 
-def run_jdbc_round_trip(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
+def run_jdbc_round_trip(spark: SparkSession, data_dir: str, num_partitions: int = 4, url: str | None = None) -> DataFrame:
     """Copy products into a relational table with declared types and extract them back by key ranges."""
-    import uuid
-
     from vendalake.plans.quality import declared_columns
     from vendalake.sources.jdbc import key_bounds
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "jdbc")
     declared = declared_columns(landing.source_columns())["products"]
-    url = in_process_database_url(f"vendalake_{uuid.uuid4().hex[:8]}")
+    url, driver = database_url(spark, url)
     products = landing.snapshot("products")
-    loaded = copy_to_relational(products, declared, url, "products", zones, driver=EMBEDDED_DERBY)
+    loaded = copy_to_relational(products, declared, url, "products", zones, driver=driver)
     bounds = key_bounds(loaded, "id")
-    back = extract_relational(spark, url, "products", "id", bounds, num_partitions, driver=EMBEDDED_DERBY)
+    back = extract_relational(spark, url, "products", "id", bounds, num_partitions, driver=driver)
     by_lower = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(by_lower[d.name]).alias(d.name) for d in declared])
 
 
-def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: int = 4) -> DataFrame:
-    """Seed an in-process database with the source tables, extract them by key range,
+def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: int = 4, url: str | None = None) -> DataFrame:
+    """Load a database with the source tables, extract them by key range,
     and land each as a CSV full-load snapshot (op I, load time) in the raw zone."""
     import datetime as dt
-    import uuid
 
     from vendalake.plans.quality import declared_columns
     from vendalake.sources.csv import land_csv_objects
@@ -401,14 +423,14 @@ def run_source_db_extract(spark: SparkSession, data_dir: str, num_partitions: in
     landing = Landing(spark, data_dir)
     zones = run_zones(spark, "source-extract")
     declared = declared_columns(landing.source_columns())
-    url = in_process_database_url(f"vendalake_{uuid.uuid4().hex[:8]}")
+    url, driver = database_url(spark, url)
     load_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     parts = []
     for table in ("customers", "products", "orders"):
         loaded = copy_to_relational(landing.snapshot(table), declared[table], url, table, zones,
-                                    driver=EMBEDDED_DERBY)
+                                    driver=driver)
         extracted = extract_relational(spark, url, table, "id", key_bounds(loaded, "id"), num_partitions,
-                                       driver=EMBEDDED_DERBY)
+                                       driver=driver)
         extracted = extracted.select(*[F.col(c).alias(c.lower()) for c in extracted.columns])
         folder = f"{zones.raw}/public/{table}"
         files = land_csv_objects(snapshot_image(extracted, load_time), folder)

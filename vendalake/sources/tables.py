@@ -35,7 +35,8 @@ class SchemaMismatchError(ValueError):
     """A frame does not fit a stored table's schema under the chosen policy."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's JVM sees them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,7 +44,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of a table, ascending."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     found = []
@@ -57,7 +58,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def _all_version_numbers(spark: SparkSession, path: str) -> list[int]:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     out = []
