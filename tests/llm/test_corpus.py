@@ -159,6 +159,17 @@ def test_toxicity_finds_the_offending_sentences(spark, nothing):
     assert unlabelled == 0 and toxicity.toxicity_report(nothing, labels).count() == 0
 
 
+def test_length_alone_is_not_toxic(spark):
+    weights = np.zeros(toxicity.BUCKETS, np.float32)
+    weights[toxicity.Sentences(next(texts_of(pa.array(["zorkish"])))).buckets] = 3  # a made-up insult
+    long = "The garden is green. " * 50_000
+    documents = spark.createDataFrame([(0, long), (1, long + "What a zorkish day."), (2, "zorkish")], "doc_id int, text string")
+    found = by_id(documents.select("doc_id", toxicity.toxicity(documents, toxicity.ToxicityModel(weights, -6.0)).alias("t")))
+    assert found[0].t.score < 0.01 and found[0].t.sentences == []
+    assert found[1].t.score > 0.9 and found[1].t.sentences == ["What a zorkish day"]
+    assert found[2].t.score > 0.9
+
+
 def test_secret_scan(spark, documents, texts, nothing):
     rng = random.Random(2)
     token = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))

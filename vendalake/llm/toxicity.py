@@ -3,7 +3,10 @@
 A document is a bag of sentences. Each sentence gets a probability from the
 words in it, and noisy-or combines them: a document is toxic unless every one of
 its sentences is clean. Training sees document labels only, yet the fitted
-sentence scores point at the offending sentences.
+sentence scores point at the offending sentences. The bias explains labels that
+no word does; it says nothing of a single sentence, so a sentence adds to its
+document's score only what its words raise it above the bias. A clean document
+stays clean at any length.
 
 A sentence's evidence is its words and their first few bytes, hashed to
 ``BUCKETS`` weights, so inflected forms share what is learned of their stem.
@@ -63,9 +66,10 @@ class ToxicityModel:
         return np.add.reduceat(self.weights[sentences.buckets], sentences.starts, dtype=np.float64) + self.bias
 
 
-def noisy_or(log_odds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Probability that at least one sentence of each document is toxic."""
-    clean = np.concatenate([[0.0], np.cumsum(np.logaddexp(0, log_odds))])
+def noisy_or(log_odds: np.ndarray, bounds: np.ndarray, bias: float = -np.inf) -> np.ndarray:
+    """Probability that at least one sentence of each document is toxic, by what exceeds log-odds of ``bias``."""
+    excess = np.maximum(np.logaddexp(0, log_odds) - np.logaddexp(0, bias), 0)
+    clean = np.concatenate([[0.0], np.cumsum(excess)])
     return np.clip(-np.expm1(clean[bounds[:-1]] - clean[bounds[1:]]), 0.0, 1.0)
 
 
@@ -157,7 +161,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
         for texts in texts_of(column):
             found = Sentences(texts)
             odds = shared.value.sentence_scores(found)
-            score = noisy_or(odds, found.bounds)
+            score = noisy_or(odds, found.bounds, shared.value.bias)
             scores.append(score)
             for d, toxic in enumerate(score >= TOXIC_FROM):
                 a, b = found.bounds[d], found.bounds[d + 1]
