@@ -2,7 +2,7 @@
 
 Each stage takes the documents that its predecessor kept. Toxic, near-duplicate
 and contaminated documents are dropped, secrets are replaced in the text, and
-what remains is tokenised and packed.
+what remains is tokenised and packed into stored training sequences.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendalake.llm.decontaminate import drop_contaminated
 from vendalake.llm.near_duplicates import drop_near_duplicates
-from vendalake.llm.packing import pack_documents
+from vendalake.llm.packing import store_sequences
 from vendalake.llm.secrets import redact_secrets
 from vendalake.llm.tokens import tokenizer_path
 from vendalake.llm.toxicity import drop_toxic
@@ -39,9 +39,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return redact_secrets(docs)
 
 
-def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Store filled sequences of 2,048 tokens in a new folder; returns the place of every piece in them."""
+    return store_sequences(docs, tokenizer_path("word_bpe_49k.json"), folder or new_run_folder(spark, "sequences"))
 
 
 STAGES = [
@@ -53,11 +53,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is stored before the next one reads it."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each stage's result is stored before the next one reads it.
+
+    Results go to subfolders of a new ``folder``, the training sequences to ``sequences``.
+    """
     docs = read_parquet_table(spark, sf_dir, "documents")
-    folder = new_run_folder(spark, "corpus")
+    folder = folder or new_run_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        place = {"folder": f"{folder}/sequences"} if stage is packed else {}
+        stage(spark, docs, sf_dir, **place).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

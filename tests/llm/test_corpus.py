@@ -244,6 +244,22 @@ def test_packing(spark, documents, texts, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_stored_sequences_hold_every_document(spark, documents, texts, nothing, scratch):
+    path = tokens.tokenizer_path("word_bpe_49k.json")
+    pieces = packing.store_sequences(documents, path, f"{scratch}/s")
+    stored = by_id(spark.read.parquet(f"{scratch}/s"), "sequence_id")
+    plain, ids = Tokenizer.from_file(path), defaultdict(list)
+    for row in pieces.orderBy("doc_id", "piece").collect():
+        own = stored[row.sequence_id].ids[row.offset:row.offset + row.length]
+        assert row.start == len(ids[row.doc_id]) and row.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
+        ids[row.doc_id] += own
+    assert dict(ids) == {i: plain.encode(text or "", add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
+    assert sum(len(r.ids) for r in stored.values()) == sum(map(len, ids.values()))
+    without_ids = packing.pack_documents(documents, path)
+    assert pieces.columns == without_ids.columns and sorted(pieces.collect()) == sorted(without_ids.collect())
+    assert packing.store_sequences(nothing, path, f"{scratch}/none").count() == 0
+
+
 def test_packing_plan_places_every_piece_once():
     for seed, pieces in enumerate((1, 40, 5000, 200_000)):
         lengths = np.clip(np.random.default_rng(seed).lognormal(6, 1, pieces).astype(int) + 1, 1, 2048)

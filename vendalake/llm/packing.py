@@ -13,7 +13,9 @@ histogram, so the plan's cost does not grow with the corpus:
    go where they fit best, longest first.
 
 The plan says which run of pieces of one length goes to which run of sequences.
-Spark numbers the pieces of each length and looks their place up.
+Spark numbers the pieces of each length and looks their place up. The filled
+sequences are stored with the pieces that each holds, and what is reported of a
+piece is read back from there.
 
 Null and empty texts are one end token. A document longer than a sequence is cut
 into full pieces and a rest; nothing is dropped.
@@ -208,11 +210,38 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids): the packed sequences themselves, from pieces packed with their ids."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))  # at most ``capacity`` tokens
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda part: part.ids)).alias("ids"))
+    """(sequence_id, ids, pieces): the packed sequences themselves, from pieces packed with their ids."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))  # at most ``capacity`` tokens
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.flatten("parts.ids").alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+
+
+def pieces_of(filled: DataFrame) -> DataFrame:
+    """One row per piece of stored sequences: its place, and the checksum of the ids found there."""
+
+    @F.arrow_udf("array<bigint>")
+    def checksums(ids: pa.Array, offset: pa.Array, length: pa.Array) -> pa.Array:
+        flat, first = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()[:-1]
+        counts = np.diff(offset.offsets.to_numpy())
+        start = np.repeat(first, counts) + offset.flatten().to_numpy(zero_copy_only=False)
+        end = start + length.flatten().to_numpy(zero_copy_only=False)
+        sums = [zlib.crc32(flat[a:b]) for a, b in zip(start.tolist(), end.tolist())]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(sums, pa.int64()))
+
+    rows = filled.select("sequence_id", "pieces", checksums("ids", "pieces.offset", "pieces.length").alias("sums"))
+    rows = rows.select("sequence_id", F.explode(F.arrays_zip("pieces", "sums")).alias("p"))
+    return rows.select("p.pieces.doc_id", "p.pieces.piece", "p.pieces.start", "p.pieces.length",
+                       F.col("p.sums").alias("ids_crc32"), "sequence_id", "p.pieces.offset")
+
+
+def store_sequences(documents: DataFrame, tokenizer: str, folder: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Pack whole documents and write the filled sequences to a new folder; returns one row per piece in them."""
+    sequences(pack_documents(documents, tokenizer, capacity, keep_ids=True)).write.parquet(folder)
+    return pieces_of(documents.sparkSession.read.parquet(folder))
 
 
 def run_pack_documents(spark, data_dir: str) -> DataFrame:
-    """Every document of the corpus, packed into sequences of 2,048 tokens."""
-    return pack_documents(read_parquet_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """Every document of the corpus, packed into stored sequences of 2,048 tokens."""
+    documents = read_parquet_table(spark, data_dir, "documents")
+    return store_sequences(documents, tokenizer_path("word_bpe_49k.json"), new_run_folder(spark, "sequences"))
