@@ -42,6 +42,8 @@ BOILERPLATE_NAMES = re.compile(
 BLOCKS = CONTAINERS | BOILERPLATE | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr",
     "th", "blockquote", "pre", "figure", "figcaption", "address", "hr", "fieldset", "details", "summary", "html", "title"}
+#: Elements that a page's head can hold; any other ends it, with or without an end tag.
+HEAD_ELEMENTS = {"", "html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "embed", "area", "base", "track"}
 
 
@@ -55,6 +57,10 @@ def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
             yield tuple(path), link > 0, block, page[at:tag.start()]
         at = tag.end()
         name = (tag[3] or "").lower()
+        if stack and not tag[2] and name not in HEAD_ELEMENTS and any(own == "head" for own, _ in stack):
+            hidden -= sum(boilerplate for _, boilerplate in stack)
+            stack.clear()
+            del path[1:]
         if name == "br" and not hidden:
             yield tuple(path), link > 0, block, " "
         block += name in BLOCKS
