@@ -1,4 +1,4 @@
-"""Pages that omit tags. The pages are made up for the tests."""
+"""Articles split over several containers, and pages that omit tags. The pages are made up for the tests."""
 
 import pytest
 
@@ -9,6 +9,9 @@ TEXT = " ".join(["text"] * 100)
 
 
 @pytest.mark.parametrize("page, text", [
+    (f"<body><article><h1>Title</h1><p>lead</p><div class=content>{BODY}</div></article><div>other</div>", f"Title\n\nlead\n\n{TEXT}"),
+    (f"<body><div class=post><h1>A title</h1><div class=content>{BODY}</div></div><div>other</div>", f"A title\n\n{TEXT}"),
+    (f"<body><main><section class=intro>{BODY}</section><section class=body>{BODY}</section></main><div>other</div>", f"{TEXT}\n\n{TEXT}"),
     (f"<html><head><title>no</title><meta charset=utf-8><body><div>{BODY}</div>", TEXT),
     (f"<html><head><title>no</title><link rel=icon><p>first</p>{BODY}", f"first\n\n{TEXT}"),
 ])

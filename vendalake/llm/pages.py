@@ -3,8 +3,9 @@
 Every page scores its containers by the plain text that they hold directly, less
 their link text. Scores are summed per host and generalised path (tags and
 classes, numbers masked), so a page with a short article and a long advert is
-outvoted by its siblings. Each page is then read again from its host's best path
-that it has.
+outvoted by its siblings. Each page is then read again from the innermost container
+that holds all its paths with a good score on the host, as an article may be split
+over several. An ``article`` element around that container is taken whole.
 
 Within a container, boilerplate elements are left out whole. A null or empty
 page, or one without text in any container, gives an empty text.
@@ -44,17 +45,20 @@ BLOCKS = CONTAINERS | BOILERPLATE | {
     "th", "blockquote", "pre", "figure", "figcaption", "address", "hr", "fieldset", "details", "summary", "html", "title"}
 #: Elements that a page's head can hold; any other ends it, with or without an end tag.
 HEAD_ELEMENTS = {"", "html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
+#: A path's score is good from this share of the best one on. A page's title is short, so its characters count more.
+GOOD_SHARE = 0.1
+TITLE_WEIGHT = 10
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "embed", "area", "base", "track"}
 
 
-def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
-    """(path of containers, inside a link, block number, text) of the text outside boilerplate."""
+def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
+    """(path of containers, weight, block number, text) of the text outside boilerplate; links weigh -1."""
     stack: list[tuple[str, bool]] = []  # open containers and boilerplate elements
     path = ["html"]
-    hidden = link = block = at = 0
+    hidden = link = title = block = at = 0
     for tag in _MARKUP.finditer(page):
         if at < tag.start() and not hidden:
-            yield tuple(path), link > 0, block, page[at:tag.start()]
+            yield tuple(path), -1 if link else TITLE_WEIGHT if title else 1, block, page[at:tag.start()]
         at = tag.end()
         name = (tag[3] or "").lower()
         if stack and not tag[2] and name not in HEAD_ELEMENTS and any(own == "head" for own, _ in stack):
@@ -62,10 +66,12 @@ def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
             stack.clear()
             del path[1:]
         if name == "br" and not hidden:
-            yield tuple(path), link > 0, block, " "
+            yield tuple(path), -1 if link else TITLE_WEIGHT if title else 1, block, " "
         block += name in BLOCKS
         if name == "a":
             link = 0 if tag[2] else 1
+        if name == "h1":
+            title = 0 if tag[2] else 1
         if name in _VOID or name not in CONTAINERS | BOILERPLATE and not (stack and stack[-1][0] == name) and not (
                 name and not tag[2] and name not in ("p", "li", "b", "html") and BOILERPLATE_NAMES.search(_names(tag[4]))):
             continue
@@ -83,7 +89,7 @@ def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
                 if own == name:
                     break
     if at < len(page) and not hidden:
-        yield tuple(path), link > 0, block, page[at:]
+        yield tuple(path), -1 if link else TITLE_WEIGHT if title else 1, block, page[at:]
 
 
 def _names(attributes: str) -> str:
@@ -91,19 +97,32 @@ def _names(attributes: str) -> str:
 
 
 def container_scores(page: str) -> dict[str, int]:
-    """Characters of plain text less those of links, by the path of the container that holds them directly."""
+    """Weighted characters of plain text less those of links, by the path of the container that holds them directly."""
     scores: dict[str, int] = defaultdict(int)
-    for path, link, _, text in _text_runs(page):
+    for path, weight, _, text in _text_runs(page):
         if size := len(text.strip()):
-            scores[">".join(path)] += -size if link else size
+            scores[">".join(path)] += weight * size
     return {path: score for path, score in scores.items() if score > 0}
 
 
-def main_text(page: str, ranked: list[str]) -> str:
-    """The blocks in the first of the ranked containers that the page has, joined by empty lines."""
+def _common_container(paths: list[str]) -> str:
+    """The innermost container around all paths, or the outermost article around that."""
+    shared = []
+    for names in zip(*(path.split(">") for path in paths)):
+        if len(set(names)) > 1:
+            break
+        shared.append(names[0])
+    article = next((i for i, name in enumerate(shared) if name.partition(".")[0] == "article"), len(shared) - 1)
+    return ">".join(shared[:article + 1])
+
+
+def main_text(page: str, scores: dict[str, int]) -> str:
+    """The blocks in the container of the page's paths that score well on the host, joined by empty lines."""
     runs = [(">".join(path), block, text) for path, _, block, text in _text_runs(page)]
     own = {path for path, _, text in runs if text.strip()}
-    chosen = next((path for path in ranked if path in own), None)
+    best = max((scores.get(path, 0) for path in own), default=0)
+    good = [path for path in own if scores.get(path, 0) >= GOOD_SHARE * best] if best else []
+    chosen = _common_container(good) if good else None
     blocks: dict[int, list[str]] = {}
     for path, block, text in runs:
         if chosen is not None and (path == chosen or path.startswith(chosen + ">")):
@@ -121,16 +140,15 @@ def extract_pages(pages: DataFrame, url: str = "url", page: str = "html") -> Dat
         return pa.array([list(container_scores(text or "").items()) for text in column.to_pylist()],
                         pa.map_(pa.string(), pa.int64()))
 
-    def read(column: pa.Array, ranked: pa.Array) -> pa.Array:
-        return pa.array([main_text(text or "", paths or []) for text, paths in zip(column.to_pylist(), ranked.to_pylist())],
+    def read(column: pa.Array, scores: pa.Array) -> pa.Array:
+        return pa.array([main_text(text or "", dict(own or ())) for text, own in zip(column.to_pylist(), scores.to_pylist())],
                         pa.string())
 
     votes = (pages.select(host.alias("_host"), F.explode(F.arrow_udf(score, "map<string,bigint>")(page)).alias("path", "score"))
              .groupBy("_host", "path").agg(F.sum("score").alias("score")))
-    ranked = votes.groupBy("_host").agg(F.transform(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "path"))),
-                                                    lambda vote: vote.path).alias("_paths"))
+    scores = votes.groupBy("_host").agg(F.map_from_entries(F.collect_list(F.struct("path", "score"))).alias("_paths"))
     folder = new_run_folder(spark, "page-paths")
-    ranked.write.parquet(folder)  # stored, so that Spark knows its size and sends it to the pages if it is small
+    scores.write.parquet(folder)  # stored, so that Spark knows its size and sends it to the pages if it is small
     text = F.arrow_udf(read, "string").asNondeterministic()(page, "_paths")
     joined = pages.withColumn("_host", host).join(spark.read.parquet(folder), "_host", "left")
     return joined.withColumn("_text", text).drop("_host", "_paths", page, "text").withColumnRenamed("_text", "text")
