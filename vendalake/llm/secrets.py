@@ -37,8 +37,8 @@ _ANY_KIND = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 RANDOM = "random"
 PLACEHOLDER = "[secret]"
 
-#: Characters of random strings and identifiers; a string next to other letters is not judged.
-_TOKEN = np.isin(np.arange(256), [*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", *range(128, 256)])
+#: Characters of random strings and identifiers; any other ends a string, be it a letter of another script.
+_TOKEN = np.isin(np.arange(256), [*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"])
 _CODE = np.zeros(256, np.int64)
 _CODE[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"]] = np.arange(67)
 LETTERS = 67
@@ -61,10 +61,9 @@ def _known(column: pa.Array) -> list[list[tuple[int, int, str]]]:
 
 
 def _strings(texts: Texts, least: int) -> Iterator[tuple[int, int, int]]:
-    """(text, start, end) in bytes of each run of token characters that has no other letters."""
+    """(text, start, end) in bytes of each run of token characters."""
     runs = texts.words(_TOKEN)
-    foreign = np.append(0, np.cumsum(texts.data >= 128))
-    fit = np.flatnonzero((runs.end - runs.start >= least) & (foreign[runs.end] == foreign[runs.start]))
+    fit = np.flatnonzero(runs.end - runs.start >= least)
     owner = np.searchsorted(runs.bounds, fit, "right") - 1
     yield from zip(owner.tolist(), runs.start[fit].tolist(), runs.end[fit].tolist())
 
