@@ -13,7 +13,8 @@ histogram, so the plan's cost does not grow with the corpus:
    go where they fit best, longest first.
 
 The plan says which run of pieces of one length goes to which run of sequences.
-Spark numbers the pieces of each length and looks their place up. The filled
+Tasks number their pieces of each length as they cut them; shifted by the counts of
+earlier tasks, the number tells a piece's place without a shuffle. The filled
 sequences are stored with the pieces that each holds, and what is reported of a
 piece is read back from there.
 
@@ -29,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendalake.llm.ranking import number_within
 from vendalake.llm.text import texts_of
 from vendalake.llm.tokens import SharedEncoder, tokenizer_path
 from vendalake.session import new_run_folder
@@ -44,30 +45,33 @@ END_TOKEN = 0
 LARGE_SHARE = 1 / 8
 GROUPS = 24
 
-_PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, number bigint"
 
 
 def token_pieces(documents: DataFrame, encoder: SharedEncoder, capacity: int = SEQUENCE_TOKENS,
                  keep_ids: bool = False) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32 and, if wanted, ids."""
+    """One row per piece: doc_id, piece, start, length, ids_crc32, its number among the task's of that length and, if wanted, ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for texts in texts_of(batch.column(1)):
                 flat, offsets = encoder.get().encode(texts)
-                owner, columns, ids = [], ([], [], [], []), []
+                owner, columns, ids = [], ([], [], [], [], [], []), []
                 for d, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                     own = np.append(flat[a:b], END_TOKEN).astype("<u4")
                     for piece, start in enumerate(range(0, len(own), capacity)):
                         part = own[start:start + capacity]
                         owner.append(texts.first + d)
-                        for column, value in zip(columns, (piece, start, len(part), zlib.crc32(part.tobytes()))):
+                        for column, value in zip(columns, (piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)])):
                             column.append(value)
+                        seen[len(part)] += 1
                         if keep_ids:
                             ids.append(part.astype(np.int32))
                 arrays = [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(columns[0], pa.int32()),
-                          *(pa.array(column, pa.int64()) for column in columns[1:])]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                          *(pa.array(column, pa.int64()) for column in columns[1:4]),
+                          pa.array(columns[4], pa.int32()), pa.array(columns[5], pa.int64())]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
                 if keep_ids:
                     arrays.append(pa.array(ids, pa.list_(pa.int32())))
                     names.append("ids")
@@ -182,38 +186,55 @@ def plan_packing(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndar
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces with sequence_id and offset. Pass a stored table: it is read several times."""
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():  # at most one row per length
-        counts[length] = count
-    plan = plan_packing(counts, capacity)
+    sizes = pieces.groupBy("task", "length").count().toPandas()  # at most one row per task and length
+    before = np.zeros((int(sizes["task"].max()) + 2 if len(sizes) else 1, capacity + 1), np.int64)
+    before[sizes["task"].to_numpy(int) + 1, sizes["length"].to_numpy(int)] = sizes["count"]
+    np.cumsum(before, axis=0, out=before)
+    plan = plan_packing(before[-1], capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
-    shared = pieces.sparkSession.sparkContext.broadcast(plan)
+    shared = pieces.sparkSession.sparkContext.broadcast((plan, before))
 
-    def place(length: pa.Array, number: pa.Array) -> pa.Array:
-        rows = shared.value
-        length, number = length.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
+    def place(length: pa.Array, task: pa.Array, number: pa.Array) -> pa.Array:
+        rows, earlier = shared.value
+        length, task, number = (x.to_numpy(zero_copy_only=False) for x in (length, task, number))
+        number = number + earlier[task, length]
         row = rows[np.searchsorted(rows[:, 0] << 44 | rows[:, 1], length << 44 | number, "right") - 1]
         return pa.StructArray.from_arrays([pa.array(row[:, 3] + number - row[:, 1]), pa.array(row[:, 4])],
                                           ["sequence_id", "offset"])
 
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece"], "_number", int(counts.sum()))
-    placed = numbered.withColumn("_place", F.arrow_udf(place, "struct<sequence_id:bigint,offset:bigint>")("length", "_number"))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    placed = pieces.withColumn("_place", F.arrow_udf(place, "struct<sequence_id:bigint,offset:bigint>")("length", "task", "number"))
+    return placed.drop("task", "number").select("*", "_place.sequence_id", "_place.offset").drop("_place")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenise and pack whole documents; one row per piece."""
     spark = documents.sparkSession
     folder = new_run_folder(spark, "pieces")
-    token_pieces(documents, SharedEncoder(spark, tokenizer), capacity, keep_ids).write.parquet(folder)
+    token_pieces(documents, SharedEncoder(spark, tokenizer), capacity, keep_ids).write.parquet(folder, compression="zstd")
     return pack(spark.read.parquet(folder), capacity)
 
 
+def _narrow(ids: pa.Array) -> pa.Array:
+    """Ids in two bytes each if all of a piece fit, else in four."""
+    flat, at = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy().tolist()
+    pieces = (flat[a:b] for a, b in zip(at[:-1], at[1:]))
+    return pa.array([(own.astype("<u2") if own.max() < 1 << 16 else own).tobytes() for own in pieces], pa.binary())
+
+
+def _joined(pieces: pa.Array, length: pa.Array) -> pa.Array:
+    """The ids of each row's narrowed pieces, one after another."""
+    size = length.flatten().to_numpy(zero_copy_only=False)
+    parts = [np.frombuffer(own, f"<u{len(own) // n}").astype(np.int32) for own, n in zip(pieces.flatten().to_pylist(), size.tolist())]
+    first = length.offsets.to_numpy() - length.offsets[0].as_py()
+    bounds = np.append(0, np.cumsum(size))[first]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(parts) if parts else [], pa.int32()))
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids, pieces): the packed sequences themselves, from pieces packed with their ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))  # at most ``capacity`` tokens
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"),
+    return packed.withColumn("ids", F.arrow_udf(_narrow, "binary")("ids")).groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.arrow_udf(_joined, "array<int>")("parts.ids", "parts.length").alias("ids"),
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
 
 
@@ -237,7 +258,7 @@ def pieces_of(filled: DataFrame) -> DataFrame:
 
 def store_sequences(documents: DataFrame, tokenizer: str, folder: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack whole documents and write the filled sequences to a new folder; returns one row per piece in them."""
-    sequences(pack_documents(documents, tokenizer, capacity, keep_ids=True)).write.parquet(folder)
+    sequences(pack_documents(documents, tokenizer, capacity, keep_ids=True)).write.parquet(folder, compression="zstd")
     return pieces_of(documents.sparkSession.read.parquet(folder))
 
 
