@@ -1,9 +1,8 @@
 """Token ids of whole texts, at the cost of the distinct pieces in them.
 
 Byte-pair encoders cut a text into words before they merge anything, so a word's
-ids do not depend on its neighbours. ``TextEncoder`` cuts texts where every such
-encoder cuts as well (before white space, and between ASCII letters or digits
-and punctuation), encodes each distinct piece with the tokenizers library, and
+ids do not depend on its neighbours. An encoder here cuts texts where the
+tokenizer's library cuts as well, has the library encode each distinct piece, and
 looks repeats up in a table of bounded size that the worker process keeps.
 """
 
@@ -15,7 +14,7 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import SparkSession
 
-from vendalake.llm.text import SPACE, Texts, Words
+from vendalake.llm.text import LOWER, SPACE, Texts, Words
 
 _ALNUM = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)])
 #: ASCII punctuation without the apostrophe, which encoders join with letters.
@@ -27,13 +26,18 @@ _STORE_IDS = 12_000_000
 
 
 class TextEncoder:
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    """The table of known pieces. Subclasses say where texts are cut and how a piece is encoded."""
+
+    def __init__(self):
         self._clear()
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """For each byte but those that start a text: whether a piece starts there."""
+        raise NotImplementedError
+
+    def _library_ids(self, pieces: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _clear(self) -> None:
         self._keys = np.zeros(1 << _TABLE_BITS, np.uint64)
         self._starts = np.zeros(1 << _TABLE_BITS, np.int32)
@@ -43,7 +47,7 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of new pieces start in the store, and how many they are."""
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        ids = self._library_ids(pieces)
         sizes = np.fromiter(map(len, ids), np.int32, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
         if self._used + len(flat) > len(self._store):
@@ -60,9 +64,7 @@ class TextEncoder:
         data = texts.data
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        space, alnum, mark = SPACE[data], _ALNUM[data], _PUNCTUATION[data]
-        first = np.zeros(len(data), bool)
-        first[1:] = (space[1:] & ~space[:-1]) | (alnum[1:] & mark[:-1]) | (mark[1:] & alnum[:-1])
+        first = self._cuts(texts)
         first[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         start = np.flatnonzero(first)
         end = np.append(start[1:], len(data))
@@ -87,22 +89,82 @@ class TextEncoder:
         return ids, np.append(0, ends)[np.searchsorted(start, texts.offsets)]
 
 
+class WordEncoder(TextEncoder):
+    """A tokenizer of the tokenizers library: pieces start at white space, and between letters or digits and punctuation.
+
+    Texts may hold the names of special tokens. The library gives such a name the
+    special id unless ``names_as_text``; a text with one is then a piece of its own.
+    """
+
+    def __init__(self, definition: str, names_as_text: bool = False):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = names_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [] if names_as_text else [LOWER[list(token.content.encode())].tobytes() for token in added]
+        super().__init__()
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        data = texts.data
+        space, alnum, mark = SPACE[data], _ALNUM[data], _PUNCTUATION[data]
+        first = np.zeros(len(data), bool)
+        first[1:] = (space[1:] & ~space[:-1]) | (alnum[1:] & mark[:-1]) | (mark[1:] & alnum[:-1])
+        raw = LOWER[data].tobytes() if self._names else b""
+        for name in self._names:
+            at = raw.find(name)
+            while at >= 0:
+                text = int(np.searchsorted(texts.offsets, at, "right"))
+                first[texts.offsets[text - 1]:texts.offsets[text]] = False
+                at = raw.find(name, int(texts.offsets[text]))
+        return first
+
+    def _library_ids(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
+class PieceEncoder(TextEncoder):
+    """A sentencepiece model. Texts start with the blank that the library would add; pieces start at blanks.
+
+    That holds for models without a piece that has a blank after another character.
+    """
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._blank = [self._processor.piece_to_id("▁")]
+        super().__init__()
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        blank = texts.data == 32
+        first = np.zeros(len(blank), bool)
+        first[1:] = blank[1:] & ~blank[:-1]
+        return first
+
+    def _library_ids(self, pieces: list[str]) -> list[list[int]]:
+        found = self._processor.encode([piece[1:] for piece in pieces], num_threads=1)
+        return [ids or self._blank for ids in found]  # the library adds no blank to an empty text
+
+
 _encoders: dict[int, TextEncoder] = {}
 
 
 class SharedEncoder:
     """A tokenizer file, read once by the driver program and kept ready in every worker."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        with open(path, encoding="utf-8") as file:
-            self._definition = spark.sparkContext.broadcast(file.read())
+    def __init__(self, spark: SparkSession, path: str, names_as_text: bool = False):
+        with open(path, "rb") as file:
+            self._file = spark.sparkContext.broadcast(file.read())
+        self._kind = "pieces" if path.endswith(".model") else "plain words" if names_as_text else "words"
 
     def get(self) -> TextEncoder:
-        definition = self._definition.value
-        key = hash(definition)
+        content = self._file.value
+        key = hash((content, self._kind))
         if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = TextEncoder(definition)
+            if len(_encoders) > 1:
+                _encoders.clear()
+            _encoders[key] = (PieceEncoder(content) if self._kind == "pieces"
+                              else WordEncoder(content.decode(), names_as_text=self._kind == "plain words"))
         return _encoders[key]
 
 
