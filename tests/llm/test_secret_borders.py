@@ -21,3 +21,17 @@ def test_strings_beside_other_scripts(spark):
         assert found[i] == f"random:{len(before)}:{len(before) + 40}"
         assert clean[i] == before + secrets.PLACEHOLDER + after
     assert found[64] == ""
+
+
+def test_rulers_and_paths_are_no_secrets(spark):
+    rng = random.Random(6)
+    token = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    words = ["garden", "window", "station", "library", "market", "summer", "paper", "table", "river", "school", "user", "share"]
+    rows = [f'{" ".join(rng.choices(words, k=60))} token = "{token(32)}"' for _ in range(80)]
+    plain = ["Heading\n" + "=" * 40, "-" * 60, "_" * 30, "/" * 30, "x" * 40, "+-----+--------+-----+\n| a | b | c |\n|-----|--------|-----|",
+             "=-" * 12, "/user/share/library/table/paper/school", "window-market-summer-garden-river"]
+    keys = [f"key {token(40)} end" for _ in range(20)]
+    frame = spark.createDataFrame(list(enumerate(rows + plain + keys)), "doc_id int, text string")
+    found = {r.doc_id: r.spans for r in secrets.secret_report(frame).collect()}
+    assert [text for i, text in enumerate(plain, len(rows)) if found[i]] == []
+    assert sum(found[i] == "random:4:44" for i in range(len(rows) + len(plain), len(found))) >= 18

@@ -5,8 +5,10 @@ the known patterns match labels random strings; long plain words and identifiers
 label the rest; those long enough to be reported are left out, so that no string
 vouches for itself. Their transition counts are summed over all documents by Spark.
 A string is reported if the random model explains it better than the identifier
-model by ``LEAST_RATIO`` (natural log) or more. Strings that a known pattern has
-already claimed are left to it.
+model by ``LEAST_RATIO`` (natural log) or more. Each different transition counts
+once: random strings hardly repeat any, while rulers, underlines and table borders
+consist of two or three. Strings that a known pattern has already claimed are left
+to it.
 
 Null and empty texts hold no secret. Offsets count code points; ends are exclusive.
 """
@@ -115,7 +117,7 @@ class SecretModel:
     def random_strings(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
         for owner, start, end in _strings(texts, LEAST_RANDOM):
             codes = _CODE[texts.data[start:end]]
-            if self.ratio[codes[:-1] * LETTERS + codes[1:]].sum() >= LEAST_RATIO:
+            if self.ratio[np.unique(codes[:-1] * LETTERS + codes[1:])].sum() >= LEAST_RATIO:
                 yield owner, start, end
 
 
