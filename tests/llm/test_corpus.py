@@ -195,14 +195,15 @@ def test_secret_scan(spark, documents, texts, nothing):
     assert secrets.secret_report(nothing).count() == 0
 
 
-def test_token_ids_equal_the_library(texts):
-    odd = ["it's  a\n\n test, ok?\t end  ", "don't.stop'me 'tis  x 　y . ,a", "é.è—x.—y 1.5,a1b2", "<|endoftext|> x", "\r\n x \x85 y"]
+@pytest.mark.parametrize("names_as_text", [False, True])
+def test_token_ids_equal_the_library(texts, names_as_text):
+    odd = ["it's  a\n\n test, ok?\t end  ", "don't.stop'me 'tis  x 　y . ,a", "é.è—x.—y 1.5,a1b2", "<|endoftext|> x", "a.<|startoftext|>b <|ENDOFTEXT|>", "plain", "\r\n x \x85 y"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(tokens.tokenizer_path(name), encoding="utf-8") as file:
             definition = file.read()
         plain = Tokenizer.from_str(definition)
-        plain.encode_special_tokens = True
-        rows, encoder = odd + texts, tokens.TextEncoder(definition)
+        plain.encode_special_tokens = names_as_text
+        rows, encoder = odd + texts, tokens.WordEncoder(definition, names_as_text)
         for part in texts_of(pa.array(rows, pa.string()), 1000):
             ids, offsets = encoder.encode(part)
             for d in range(len(part)):
@@ -228,18 +229,21 @@ def test_token_table(spark, documents, texts, nothing, scratch):
     assert token_files.read_token_table(spark, f"{scratch}/none").count() == 0
 
 
-def test_packing(spark, documents, texts, nothing):
+@pytest.mark.parametrize("shared", [1_000_000, 0])
+def test_packing(spark, documents, texts, nothing, monkeypatch, shared):
+    monkeypatch.setattr(packing, "SHARED_COUNTS", shared)
     path = tokens.tokenizer_path("word_bpe_49k.json")
     packed = packing.pack_documents(documents, path, keep_ids=True).cache()
     plain, ids = Tokenizer.from_file(path), defaultdict(list)
     for row in packed.orderBy("doc_id", "piece").collect():
-        assert row.start == len(ids[row.doc_id]) and row.start % 2048 == 0 and row.length == len(row.ids)
-        assert row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
-        ids[row.doc_id] += row.ids
+        own = np.frombuffer(row.ids, "<u2").tolist()
+        assert row.start == len(ids[row.doc_id]) and row.start % 2048 == 0 and row.length == len(own)
+        assert row.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
+        ids[row.doc_id] += own
     assert dict(ids) == {i: plain.encode(text or "", add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
     filled = packing.sequences(packed).collect()
     total = sum(map(len, ids.values()))
-    assert max(len(r.ids) for r in filled) <= 2048 and sum(len(r.ids) for r in filled) == total
+    assert max(len(r.ids) for r in filled) <= 2 * 2048 and sum(len(r.ids) for r in filled) == 2 * total
     assert len(filled) <= total / 2048 + 3
     assert packing.pack_documents(nothing, path).count() == 0
 
@@ -250,11 +254,11 @@ def test_stored_sequences_hold_every_document(spark, documents, texts, nothing,
     stored = by_id(spark.read.parquet(f"{scratch}/s"), "sequence_id")
     plain, ids = Tokenizer.from_file(path), defaultdict(list)
     for row in pieces.orderBy("doc_id", "piece").collect():
-        own = stored[row.sequence_id].ids[row.offset:row.offset + row.length]
+        own = np.frombuffer(stored[row.sequence_id].ids, "<u2")[row.offset:row.offset + row.length].tolist()
         assert row.start == len(ids[row.doc_id]) and row.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
         ids[row.doc_id] += own
     assert dict(ids) == {i: plain.encode(text or "", add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
-    assert sum(len(r.ids) for r in stored.values()) == sum(map(len, ids.values()))
+    assert sum(len(r.ids) for r in stored.values()) == 2 * sum(map(len, ids.values()))
     without_ids = packing.pack_documents(documents, path)
     assert pieces.columns == without_ids.columns and sorted(pieces.collect()) == sorted(without_ids.collect())
     assert packing.store_sequences(nothing, path, f"{scratch}/none").count() == 0

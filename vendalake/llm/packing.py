@@ -14,9 +14,10 @@ histogram, so the plan's cost does not grow with the corpus:
 
 The plan says which run of pieces of one length goes to which run of sequences.
 Tasks number their pieces of each length as they cut them; shifted by the counts of
-earlier tasks, the number tells a piece's place without a shuffle. The filled
-sequences are stored with the pieces that each holds, and what is reported of a
-piece is read back from there.
+earlier tasks, the number tells a piece's place. The filled sequences are stored
+with the pieces that each holds, and what is reported of a piece is read back from
+there. Their ids are unsigned little-endian numbers, of two bytes each if the
+vocabulary allows (``numpy.frombuffer(ids, "<u2")``), else of four.
 
 Null and empty texts are one end token. A document longer than a sequence is cut
 into full pieces and a rest; nothing is dropped.
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake.llm.text import texts_of
@@ -45,39 +46,45 @@ END_TOKEN = 0
 LARGE_SHARE = 1 / 8
 GROUPS = 24
 
+#: Up to so many counts (one for each task and length, about 120 bytes) go to every executor; more are joined by a shuffle.
+SHARED_COUNTS = 500_000
+
 _PIECES = "doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint, task int, number bigint"
 
 
 def token_pieces(documents: DataFrame, encoder: SharedEncoder, capacity: int = SEQUENCE_TOKENS,
                  keep_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, its number among the task's of that length and, if wanted, ids."""
+    width = encoder.id_bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for texts in texts_of(batch.column(1)):
                 flat, offsets = encoder.get().encode(texts)
-                owner, columns, ids = [], ([], [], [], [], [], []), []
+                wide = np.insert(flat, offsets[1:], END_TOKEN).astype("<u4")
+                narrow = wide.astype(f"<u{width}") if keep_ids else wide
+                offsets = offsets + np.arange(len(offsets))
+                owner, columns, ids = [], ([], [], [], [], []), []
                 for d, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    own = np.append(flat[a:b], END_TOKEN).astype("<u4")
-                    for piece, start in enumerate(range(0, len(own), capacity)):
-                        part = own[start:start + capacity]
+                    for piece, start in enumerate(range(a, b, capacity)):
+                        end = min(start + capacity, b)
                         owner.append(texts.first + d)
-                        for column, value in zip(columns, (piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)])):
+                        for column, value in zip(columns, (piece, start - a, end - start, zlib.crc32(wide[start:end]), seen[end - start])):
                             column.append(value)
-                        seen[len(part)] += 1
+                        seen[end - start] += 1
                         if keep_ids:
-                            ids.append(part.astype(np.int32))
+                            ids.append(narrow[start:end].tobytes())
                 arrays = [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(columns[0], pa.int32()),
                           *(pa.array(column, pa.int64()) for column in columns[1:4]),
-                          pa.array(columns[4], pa.int32()), pa.array(columns[5], pa.int64())]
+                          pa.array([task] * len(owner), pa.int32()), pa.array(columns[4], pa.int64())]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
                 if keep_ids:
-                    arrays.append(pa.array(ids, pa.list_(pa.int32())))
+                    arrays.append(pa.array(ids, pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
-    schema = _PIECES.format(id=documents.schema["doc_id"].dataType.simpleString()) + ", ids array<int>" * keep_ids
+    schema = _PIECES.format(id=documents.schema["doc_id"].dataType.simpleString()) + ", ids binary" * keep_ids
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -186,80 +193,64 @@ def plan_packing(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndar
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces with sequence_id and offset. Pass a stored table: it is read several times."""
-    sizes = pieces.groupBy("task", "length").count().toPandas()  # at most one row per task and length
-    before = np.zeros((int(sizes["task"].max()) + 2 if len(sizes) else 1, capacity + 1), np.int64)
-    before[sizes["task"].to_numpy(int) + 1, sizes["length"].to_numpy(int)] = sizes["count"]
-    np.cumsum(before, axis=0, out=before)
-    plan = plan_packing(before[-1], capacity)
-    plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
-    shared = pieces.sparkSession.sparkContext.broadcast((plan, before))
-
-    def place(length: pa.Array, task: pa.Array, number: pa.Array) -> pa.Array:
-        rows, earlier = shared.value
-        length, task, number = (x.to_numpy(zero_copy_only=False) for x in (length, task, number))
-        number = number + earlier[task, length]
-        row = rows[np.searchsorted(rows[:, 0] << 44 | rows[:, 1], length << 44 | number, "right") - 1]
-        return pa.StructArray.from_arrays([pa.array(row[:, 3] + number - row[:, 1]), pa.array(row[:, 4])],
-                                          ["sequence_id", "offset"])
-
-    placed = pieces.withColumn("_place", F.arrow_udf(place, "struct<sequence_id:bigint,offset:bigint>")("length", "task", "number"))
-    return placed.drop("task", "number").select("*", "_place.sequence_id", "_place.offset").drop("_place")
+    spark = pieces.sparkSession
+    sizes = pieces.groupBy("task", "length").count().checkpoint()
+    counts = np.zeros(capacity + 1, np.int64)
+    for row in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect():  # at most one row per length
+        counts[row.length] = row.n
+    runs = spark.createDataFrame(plan_packing(counts, capacity).tolist(),
+                                 "length bigint, first bigint, count bigint, sequence bigint, offset bigint")
+    runs = runs.groupBy("length").agg(F.collect_list(F.struct("first", "sequence", "offset")).alias("runs"))
+
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    if sizes.count() <= SHARED_COUNTS:
+        before = F.broadcast(before)
+    number = F.col("number") + F.col("before")
+    placed = pieces.join(before, ["task", "length"]).join(F.broadcast(runs), "length").withColumn("number", number)
+    run = F.array_max(F.filter("runs", lambda own: own["first"] <= F.col("number")))
+    placed = placed.withColumn("run", run).withColumn("sequence_id", F.col("run.sequence") + F.col("number") - F.col("run.first"))
+    return placed.withColumn("offset", F.col("run.offset")).select(
+        *(name for name in pieces.columns if name not in ("task", "number")), "sequence_id", "offset")
+
+
+def _pack(documents: DataFrame, encoder: SharedEncoder, capacity: int, keep_ids: bool) -> DataFrame:
+    folder = new_run_folder(documents.sparkSession, "pieces")
+    token_pieces(documents, encoder, capacity, keep_ids).write.parquet(folder, compression="zstd")
+    return pack(documents.sparkSession.read.parquet(folder), capacity)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenise and pack whole documents; one row per piece."""
-    spark = documents.sparkSession
-    folder = new_run_folder(spark, "pieces")
-    token_pieces(documents, SharedEncoder(spark, tokenizer), capacity, keep_ids).write.parquet(folder, compression="zstd")
-    return pack(spark.read.parquet(folder), capacity)
-
-
-def _narrow(ids: pa.Array) -> pa.Array:
-    """Ids in two bytes each if all of a piece fit, else in four."""
-    flat, at = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy().tolist()
-    pieces = (flat[a:b] for a, b in zip(at[:-1], at[1:]))
-    return pa.array([(own.astype("<u2") if own.max() < 1 << 16 else own).tobytes() for own in pieces], pa.binary())
-
-
-def _joined(pieces: pa.Array, length: pa.Array) -> pa.Array:
-    """The ids of each row's narrowed pieces, one after another."""
-    size = length.flatten().to_numpy(zero_copy_only=False)
-    parts = [np.frombuffer(own, f"<u{len(own) // n}").astype(np.int32) for own, n in zip(pieces.flatten().to_pylist(), size.tolist())]
-    first = length.offsets.to_numpy() - length.offsets[0].as_py()
-    bounds = np.append(0, np.cumsum(size))[first]
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(parts) if parts else [], pa.int32()))
+    return _pack(documents, SharedEncoder(documents.sparkSession, tokenizer), capacity, keep_ids)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids, pieces): the packed sequences themselves, from pieces packed with their ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))  # at most ``capacity`` tokens
-    return packed.withColumn("ids", F.arrow_udf(_narrow, "binary")("ids")).groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.arrow_udf(_joined, "array<int>")("parts.ids", "parts.length").alias("ids"),
-        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", joined.alias("ids"), F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
 
 
-def pieces_of(filled: DataFrame) -> DataFrame:
-    """One row per piece of stored sequences: its place, and the checksum of the ids found there."""
+def pieces_of(filled: DataFrame, width: int) -> DataFrame:
+    """One row per piece of stored sequences: its place, and the checksum of the ids found there, of ``width`` bytes each."""
 
-    @F.arrow_udf("array<bigint>")
-    def checksums(ids: pa.Array, offset: pa.Array, length: pa.Array) -> pa.Array:
-        flat, first = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()[:-1]
-        counts = np.diff(offset.offsets.to_numpy())
-        start = np.repeat(first, counts) + offset.flatten().to_numpy(zero_copy_only=False)
-        end = start + length.flatten().to_numpy(zero_copy_only=False)
-        sums = [zlib.crc32(flat[a:b]) for a, b in zip(start.tolist(), end.tolist())]
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(sums, pa.int64()))
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(np.frombuffer(own.as_buffer(), f"<u{width}").astype("<u4")) for own in ids], pa.int64())
 
-    rows = filled.select("sequence_id", "pieces", checksums("ids", "pieces.offset", "pieces.length").alias("sums"))
-    rows = rows.select("sequence_id", F.explode(F.arrays_zip("pieces", "sums")).alias("p"))
-    return rows.select("p.pieces.doc_id", "p.pieces.piece", "p.pieces.start", "p.pieces.length",
-                       F.col("p.sums").alias("ids_crc32"), "sequence_id", "p.pieces.offset")
+    rows = filled.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    own = F.substring("ids", (F.col("p.offset") * width + 1).cast("int"), (F.col("p.length") * width).cast("int"))
+    rows = rows.select("p.doc_id", "p.piece", "p.start", "p.length", own.alias("own"), "sequence_id", "p.offset")
+    return rows.select("doc_id", "piece", "start", "length", checksum("own").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def store_sequences(documents: DataFrame, tokenizer: str, folder: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack whole documents and write the filled sequences to a new folder; returns one row per piece in them."""
-    sequences(pack_documents(documents, tokenizer, capacity, keep_ids=True)).write.parquet(folder, compression="zstd")
-    return pieces_of(documents.sparkSession.read.parquet(folder))
+    encoder = SharedEncoder(documents.sparkSession, tokenizer)
+    sequences(_pack(documents, encoder, capacity, keep_ids=True)).write.parquet(folder, compression="zstd")
+    return pieces_of(documents.sparkSession.read.parquet(folder), encoder.id_bytes)
 
 
 def run_pack_documents(spark, data_dir: str) -> DataFrame:

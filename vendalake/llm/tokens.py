@@ -89,6 +89,10 @@ class TextEncoder:
         return ids, np.append(0, ends)[np.searchsorted(start, texts.offsets)]
 
 
+    def vocabulary_size(self) -> int:
+        raise NotImplementedError
+
+
 class WordEncoder(TextEncoder):
     """A tokenizer of the tokenizers library: pieces start at white space, and between letters or digits and punctuation.
 
@@ -122,6 +126,9 @@ class WordEncoder(TextEncoder):
     def _library_ids(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def vocabulary_size(self) -> int:
+        return max(self._tokenizer.get_vocab().values()) + 1
+
 
 class PieceEncoder(TextEncoder):
     """A sentencepiece model. Texts start with the blank that the library would add; pieces start at blanks.
@@ -145,6 +152,9 @@ class PieceEncoder(TextEncoder):
         found = self._processor.encode([piece[1:] for piece in pieces], num_threads=1)
         return [ids or self._blank for ids in found]  # the library adds no blank to an empty text
 
+    def vocabulary_size(self) -> int:
+        return self._processor.get_piece_size()
+
 
 _encoders: dict[int, TextEncoder] = {}
 
@@ -157,6 +167,11 @@ class SharedEncoder:
             self._file = spark.sparkContext.broadcast(file.read())
         self._kind = "pieces" if path.endswith(".model") else "plain words" if names_as_text else "words"
 
+    @property
+    def id_bytes(self) -> int:
+        """Bytes that hold any id: two or four."""
+        return 2 if self.get().vocabulary_size() <= 1 << 16 else 4
+
     def get(self) -> TextEncoder:
         content = self._file.value
         key = hash((content, self._kind))
