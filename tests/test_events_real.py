@@ -66,22 +66,20 @@ def test_json_lines_parse_back(spark, raw):
 
 def test_object_names_match_python(spark, raw):
     valid, _ = split_objects(raw)
-    rows = [(r["file_name"], r["event"]["timestamp"]) for r in valid.select("file_name", "event").collect()]
-    rows.sort(key=lambda x: (x[1] is None, x[1] if x[1] is not None else 0, x[0]))
+    first, last = -62_135_596_800_000, 253_402_300_799_999  # the years 1 to 9999 in milliseconds
+
+    def millis(t):
+        ms = t if t is None or t >= 100_000_000_000 else t * 1000
+        return ms if ms is not None and first <= ms <= last else None
+
+    rows = [(r["file_name"], millis(r["event"]["timestamp"])) for r in valid.select("file_name", "event").collect()]
+    rows.sort(key=lambda x: (x[1] is None, x[1] or 0, x[0]))
     want = {}
-    for i, (f, t) in enumerate(rows, start=1):
-        if t is None:
-            stamp = "unknown"
-        else:
-            day = dt.date(1970, 1, 1).toordinal() + t // 86400
-            stamp = (f"{dt.date.fromordinal(day):%d_%m_%Y}_" if day <= dt.date.max.toordinal() else None)
-            if stamp is None:
-                continue
-            rest = t % 86400
-            stamp += f"{rest // 3600:02d}_{rest % 3600 // 60:02d}_{rest % 60:02d}"
+    for i, (f, ms) in enumerate(rows, start=1):
+        stamp = "unknown" if ms is None else f"{dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms):%d_%m_%Y_%H_%M_%S}"
         want[f] = f"evento{i}_{stamp}.json"
     got = {r["source_file"]: r["event_name"] for r in object_names(valid).collect()}
-    assert {f: got[f] for f in want} == want
+    assert got == want
 
 
 def test_feed_quality_matches_python(spark, raw):

@@ -10,13 +10,17 @@ from vendalake.operators.sessions import assign_sessions
 from vendalake.plans.pipeline import Zones, run_zones
 from vendalake.sources.events import (EVENT_TYPE, FIRST_SECOND, LAST_SECOND, MILLIS_THRESHOLD, USER_TYPE,
                                       body_variant, distinct_events, event_micros, event_seconds, is_valid_event,
-                                      parse_body, split_objects)
+                                      nest_flat, parse_body, split_objects)
 from vendalake.sources.landing import Landing
 from vendalake.sources.objects import write_objects
 from vendalake.sources.tables import read_table, write_table
 
 _DAY = 86400
 
+#: What analyses read of an event, by column name.
+ANALYSIS_FIELDS = {"user_id": "user.id", "state": "user.state", "t": "event.timestamp", "page": "event.page",
+                   "action": "event.action", "product_id": "event.product_id", "quantity": "event.quantity", "price": "event.price"}
+
 
 def ingest(raw: DataFrame, zones: Zones) -> DataFrame:
     """Write valid typed events to the processed events table and invalid ones to quarantine."""
@@ -52,6 +56,16 @@ def run_flatten_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(_valid_events(spark, data_dir))
 
 
+def nest_rows(flat: DataFrame) -> DataFrame:
+    """Flat event rows as nested events. Their time becomes whole epoch seconds, whatever unit the app sent."""
+    return nest_flat(flat.withColumn("timestamp", F.unix_seconds("event_time")))
+
+
+def run_nest_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest the flat event rows again, as the app writes them."""
+    return nest_rows(run_flatten_app_events(spark, data_dir))
+
+
 def to_json_lines(events: DataFrame) -> DataFrame:
     """Each event as one line of JSON text; null fields and a null user are left out."""
     return events.select("file_name", F.to_json(F.struct("user", "event")).alias("json"))
@@ -162,11 +176,7 @@ def run_event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_for_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid events, flattened to the columns the analyses use."""
-    ev = distinct_events(Landing(spark, data_dir).events())
-    return ev.select(F.col("user.id").alias("user_id"), F.col("user.state").alias("state"),
-                     F.col("event.timestamp").alias("t"), F.col("event.page").alias("page"),
-                     F.col("event.action").alias("action"), F.col("event.product_id").alias("product_id"),
-                     F.col("event.quantity").alias("quantity"), F.col("event.price").alias("price"))
+    return distinct_events(Landing(spark, data_dir).events(), ANALYSIS_FIELDS)
 
 
 def _event_date(t: Column) -> Column:
@@ -185,7 +195,7 @@ def daily_activity(events: DataFrame, approximate: bool = False) -> DataFrame:
 
 def run_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active app users and events per UTC day."""
-    return daily_activity(events_for_analysis(spark, data_dir))
+    return daily_activity(distinct_events(Landing(spark, data_dir).events(), {"user_id": "user.id", "t": "event.timestamp"}))
 
 
 def run_approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +256,7 @@ def run_unknown_event_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_events(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Events with a user and a time, each tagged with its session_start (epoch seconds)."""
-    usable = events.where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
+    usable = events.where(F.col("user_id").isNotNull() & event_seconds("t").isNotNull())
     return assign_sessions(usable, gap_seconds=gap_seconds)
 
 

@@ -32,6 +32,9 @@ MILLIS_THRESHOLD = 100_000_000_000
 # First and last second of the years 1 to 9999.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
+# Timestamps count microseconds in 64 bits, which is enough for so many seconds.
+LAST_TIMESTAMP = 9_223_372_036_853
+
 # JSON types, as VARIANT names them, that fit a field's type. Integers fit double fields.
 _FITTING = {T.StringType(): "^STRING$", T.LongType(): "^BIGINT$", T.DoubleType(): "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"}
 
@@ -41,19 +44,24 @@ def body_variant(body: str | Column = "body") -> Column:
     return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
 
 
+def _is_event(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$.event", "map<string,variant>").isNotNull()
+
+
 def is_valid_event(body: str | Column = "body") -> Column:
     """True when the body is one JSON object whose ``event`` is an object."""
-    v = body_variant(body)
-    return F.try_variant_get(v, "$.event", "map<string,variant>").isNotNull()
+    return _is_event(body_variant(body))
+
+
+def _field(parsed: Column, part: str, field: T.StructField) -> Column:
+    path = f"$.{part}.{field.name}"
+    fits = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(_FITTING[field.dataType])
+    return F.when(fits, F.try_variant_get(parsed, path, field.dataType.simpleString()))
 
 
 def _typed_object(parsed: Column, key: str, fields: T.StructType) -> Column:
     """The object under ``key`` as a struct, or null if there is no object."""
-    values = []
-    for f in fields.fields:
-        path = f"$.{key}.{f.name}"
-        fits = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(_FITTING[f.dataType])
-        values.append(F.when(fits, F.try_variant_get(parsed, path, f.dataType.simpleString())).alias(f.name))
+    values = [_field(parsed, key, field).alias(field.name) for field in fields]
     is_object = F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant")).startswith("OBJECT")
     return F.when(is_object, F.struct(*values))
 
@@ -76,23 +84,26 @@ def split_objects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def distinct_events(raw: DataFrame) -> DataFrame:
-    """Valid events with identical bodies counted once: (user, event) structs.
+def distinct_events(raw: DataFrame, fields: dict[str, str], key: str | None = None) -> DataFrame:
+    """Valid events with identical bodies counted once, as columns: new name -> ``user.<field>`` or ``event.<field>``.
 
-    Each body is parsed once, before the shuffle; repeats are then collapsed on
-    the body's SHA-256 digest (equal digests stand for equal bodies), so the
-    shuffle carries a 32-byte key and the parsed values rather than raw text,
-    and no later filter can be pushed below the dedup into a second parse.
+    Only the wanted fields are taken from the bodies, each of which is parsed once, before
+    the shuffle. Repeats are then collapsed on the body's SHA-256 digest (equal digests
+    stand for equal bodies), so the shuffle carries a 32-byte key and the values rather
+    than raw text. With ``key``, the digest is returned under that name.
     """
-    parsed = (raw.where(is_valid_event())
-              .select(F.sha2(F.col("body"), 256).alias("_key"), parse_body().alias("_p")))
-    once = parsed.groupBy("_key").agg(F.first("_p").alias("_p"))
-    return once.select(F.col("_p.user").alias("user"), F.col("_p.event").alias("event"))
+    types = {"user": USER_TYPE, "event": EVENT_TYPE}
+    parsed = raw.select(F.unhex(F.sha2("body", 256)).alias("_key"), body_variant().alias("_v")).where(_is_event(F.col("_v")))
+    values = [_field(F.col("_v"), part, types[part][name]).alias(new)
+              for new, (part, name) in ((new, field.split(".")) for new, field in fields.items())]
+    once = parsed.select("_key", *values).groupBy("_key").agg(F.first(F.struct(*fields)).alias("_e"))
+    return once.select(*([F.hex("_key").alias(key)] if key else []), "_e.*")
 
 
 def event_seconds(c: str | Column = "event.timestamp") -> Column:
-    """Event time from epoch seconds, as a timestamp."""
-    return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
+    """Event time from epoch seconds, as a timestamp; null where no timestamp can hold it."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.when(t.between(-LAST_TIMESTAMP, LAST_TIMESTAMP), F.timestamp_seconds(t))
 
 
 def event_micros(timestamp: str | Column) -> Column:
