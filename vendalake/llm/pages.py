@@ -5,7 +5,8 @@ their link text. Scores are summed per host and generalised path (tags and
 classes, numbers masked), so a page with a short article and a long advert is
 outvoted by its siblings. Each page is then read again from the innermost container
 that holds all its paths with a good score on the host, as an article may be split
-over several. An ``article`` element around that container is taken whole.
+over several, and its main heading. An ``article`` element around that container is
+taken whole, or else a ``main`` element.
 
 Within a container, boilerplate elements are left out whole. A null or empty
 page, or one without text in any container, gives an empty text.
@@ -38,7 +39,7 @@ BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "bu
 #: Words of a class, id or role that mark boilerplate.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|header|footer|sidebar|related|share|social|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+    r"|nav\w*|menu|breadcrumbs?|header|footer|sidebar|related|share|social|comment\w*|replies|disqus)(?:$|[\s_-])", re.I)
 #: Elements that end a block of text at their start and end.
 BLOCKS = CONTAINERS | BOILERPLATE | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr",
@@ -48,6 +49,8 @@ HEAD_ELEMENTS = {"", "html", "head", "title", "meta", "link", "base", "style", "
 #: A path's score is good from this share of the best one on. A page's title is short, so its characters count more.
 GOOD_SHARE = 0.1
 TITLE_WEIGHT = 10
+#: Elements that may lack an end tag, and the elements that then end them.
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "embed", "area", "base", "track"}
 
 
@@ -65,6 +68,9 @@ def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
             hidden -= sum(boilerplate for _, boilerplate in stack)
             stack.clear()
             del path[1:]
+        if stack and not tag[2] and name in ENDED_BY.get(stack[-1][0], ()):
+            hidden -= stack.pop()[1]
+            path.pop()
         if name == "br" and not hidden:
             yield tuple(path), -1 if link else TITLE_WEIGHT if title else 1, block, " "
         block += name in BLOCKS
@@ -73,7 +79,7 @@ def _text_runs(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
         if name == "h1":
             title = 0 if tag[2] else 1
         if name in _VOID or name not in CONTAINERS | BOILERPLATE and not (stack and stack[-1][0] == name) and not (
-                name and not tag[2] and name not in ("p", "li", "b", "html") and BOILERPLATE_NAMES.search(_names(tag[4]))):
+                name and not tag[2] and name not in ("b", "html") and BOILERPLATE_NAMES.search(_names(tag[4]))):
             continue
         if not tag[2]:
             boilerplate = name in BOILERPLATE or name != "body" and bool(BOILERPLATE_NAMES.search(_names(tag[4])))
@@ -105,24 +111,39 @@ def container_scores(page: str) -> dict[str, int]:
     return {path: score for path, score in scores.items() if score > 0}
 
 
-def _common_container(paths: list[str]) -> str:
-    """The innermost container around all paths, or the outermost article around that."""
+def _shared_path(paths: list[str]) -> list[str]:
     shared = []
     for names in zip(*(path.split(">") for path in paths)):
         if len(set(names)) > 1:
             break
         shared.append(names[0])
-    article = next((i for i, name in enumerate(shared) if name.partition(".")[0] == "article"), len(shared) - 1)
-    return ">".join(shared[:article + 1])
+    return shared
+
+
+def _common_container(paths: list[str], headings: list[str]) -> str:
+    """The innermost container around all paths and what main heading shares more than the body with them.
+
+    If that is within an article, the outermost article; else, if within a main element, that.
+    """
+    shared = _shared_path(paths)
+    for heading in headings:
+        wider = _shared_path([">".join(shared), heading])
+        if wider[-1].partition(".")[0] not in ("html", "body"):
+            shared = wider
+    kinds = [name.partition(".")[0] for name in shared]
+    last = next((kinds.index(kind) for kind in ("article", "main") if kind in kinds), len(kinds) - 1)
+    return ">".join(shared[:last + 1])
 
 
 def main_text(page: str, scores: dict[str, int]) -> str:
     """The blocks in the container of the page's paths that score well on the host, joined by empty lines."""
-    runs = [(">".join(path), block, text) for path, _, block, text in _text_runs(page)]
+    weighted = [(">".join(path), weight, block, text) for path, weight, block, text in _text_runs(page)]
+    runs = [(path, block, text) for path, _, block, text in weighted]
     own = {path for path, _, text in runs if text.strip()}
+    headings = [path for path, weight, _, text in weighted if weight == TITLE_WEIGHT and text.strip()]
     best = max((scores.get(path, 0) for path in own), default=0)
     good = [path for path in own if scores.get(path, 0) >= GOOD_SHARE * best] if best else []
-    chosen = _common_container(good) if good else None
+    chosen = _common_container(good, headings) if good else None
     blocks: dict[int, list[str]] = {}
     for path, block, text in runs:
         if chosen is not None and (path == chosen or path.startswith(chosen + ">")):
