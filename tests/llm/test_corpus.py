@@ -289,6 +289,10 @@ def test_shards(documents, texts, nothing):
     assert sharding.shard_report(nothing).count() == 0
 
 
+def test_shard_count_decides():
+    assert sharding.shard_tree(18) == sharding.grow(sharding.grow(sharding.shard_tree(16)))
+
+
 def test_shards_follow_weights(spark):
     tree = {"r1": {"a": {0: 1.0, 1: 3.0}}, "r2": {"b": {2: 4.0}, "c": {3: 8.0}}}
     heavier = {"r1": tree["r1"], "r2": {"b": {2: 8.0}, "c": {3: 8.0}}}

@@ -4,8 +4,9 @@ The benchmark's windows of normalised words are few and go to every executor as
 a hash set. Documents stream past it: one vectorised pass hashes the window at
 every word, a bit table rejects nearly all, and the rest are compared with the
 benchmark's own words. A benchmark with more windows than ``BLOCK_WINDOWS`` is
-taken in blocks of at most about that many, one pass over the documents each, so
-what is broadcast stays bounded and no window is left out.
+taken in blocks of at most about that many, one pass over the documents each. What a
+block found is stored before the next one is built, so the driver and the executors
+hold one block at a time, and no window is left out.
 
 Null and empty texts have no words and are clean. Items that repeat count once.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendalake.llm.text import ALNUM_WORDS, Runs, Words, free_name, texts_of
+from vendalake.session import new_run_folder
 from vendalake.sources.landing import read_parquet_table
 
 WINDOW_WORDS = 13
@@ -88,22 +90,23 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     return rows.groupBy("w.window", "w.size").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _blocks(windows: DataFrame, limit: int) -> Iterator[WindowSet]:
-    count = max(1, -(-windows.count() // limit))
-    for block in range(count):
-        part = windows.where(F.pmod(F.xxhash64("window"), F.lit(count)) == block)
-        yield WindowSet([tuple(row) for row in part.toLocalIterator()])
-
-
 def match_windows(documents: DataFrame, text: str, benchmark: DataFrame, name: str = "matches",
                   block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """The documents with a struct column ``name``: n_words, ranges (first word, end, ...) hit, items found."""
     spark = documents.sparkSession
     matches: Column = F.lit(None).cast(f"struct<{_MATCH}>")
     windows = benchmark_windows(benchmark).checkpoint()
-    for block in _blocks(windows, block_windows):
-        documents = documents.withColumn(name, _matcher(spark.sparkContext.broadcast(block))(F.col(text), matches))
+    blocks = max(1, -(-windows.count() // block_windows))
+    for block in range(blocks):
+        part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
+        shared = spark.sparkContext.broadcast(WindowSet([tuple(row) for row in part.toLocalIterator()]))
+        documents = documents.withColumn(name, _matcher(shared)(F.col(text), matches))
         matches = F.col(name)
+        if block < blocks - 1:
+            folder = new_run_folder(spark, "matches")
+            documents.write.parquet(folder)
+            shared.unpersist()
+            documents = spark.read.parquet(folder)
     return documents
 
 

@@ -28,11 +28,13 @@ RACKS_PER_REGION = 2
 
 
 def shard_tree(shards: int = SHARDS) -> Tree:
-    """A tree of equal shards 0 to shards - 1."""
+    """A tree of equal shards 0 to shards - 1. Those beyond the first ``SHARDS`` are grown one by one."""
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, SHARDS)):
         rack = shard // SHARDS_PER_RACK
         tree.setdefault(f"region{rack // RACKS_PER_REGION}", {}).setdefault(f"rack{rack}", {})[shard] = 1.0
+    for _ in range(SHARDS, shards):
+        tree = grow(tree)
     return tree
 
 
