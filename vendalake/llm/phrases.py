@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake.llm.text import Runs, texts_of
+from vendalake.session import new_run_folder
 from vendalake.sources.landing import read_parquet_table
 
 WINDOW_WORDS = 3
@@ -42,18 +43,18 @@ SAMPLE_SHARE = 0.01
 COMMON_PAIRS = 10_000
 #: Tasks among which the windows of a very common pair are dealt out.
 SPREAD = 256
-#: Bytes of text in which equal windows are counted at once.
-SLICE_BYTES = 8 << 20
 
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _WORDS = ~_BREAKS & ~np.isin(np.arange(256), [32, 9])
 
 
 def windows(documents: DataFrame, common: np.ndarray | None = None) -> DataFrame:
-    """(pair, third, n, code): windows with their numbers in a stretch of text, as one row for each different window.
+    """(window, n, code): windows with their numbers in a stretch of text, as one row for each different window.
 
-    ``pair`` is ``word word part language``; absent words are empty. ``part`` is empty
-    unless the pair's ``code`` is in ``common`` (sorted).
+    ``window`` is one string, which takes half the room of its parts in a shuffle: two
+    words, a tab, part and language, a tab, and the third word. Absent words are empty,
+    and so is ``part``, unless the first two words' ``code`` is in ``common`` (sorted).
+    Windows with equal beginnings follow one another, as that compresses better.
     """
     shared = documents.sparkSession.sparkContext.broadcast(common if common is not None else np.zeros(0, np.int64))
 
@@ -61,7 +62,7 @@ def windows(documents: DataFrame, common: np.ndarray | None = None) -> DataFrame
         known = shared.value
         for batch in batches:
             language = batch.column(0)
-            for texts in texts_of(batch.column(1), SLICE_BYTES):
+            for texts in texts_of(batch.column(1)):
                 words = texts.words(_WORDS, lower=True)
                 count = len(words)
                 if not count:
@@ -80,6 +81,9 @@ def windows(documents: DataFrame, common: np.ndarray | None = None) -> DataFrame
                 runs = Runs(np.stack([named[lang], value[here], value[second], value[third]], 1).ravel())
                 code = runs.hash(4 * here, 4 * here + 3)
                 _, first, times = np.unique(runs.hash(4 * here, 4 * here + 4), return_index=True, return_counts=True)
+                begins = value[here[first]] >> np.uint64(32) << np.uint64(32) | value[second[first]] >> np.uint64(32)
+                order = np.argsort(begins)
+                first, times = first[order], times[order]
                 code = code[first].view(np.int64)
 
                 ends = np.append(0, np.cumsum(words.end - words.start)).astype(np.int32)
@@ -89,13 +93,13 @@ def windows(documents: DataFrame, common: np.ndarray | None = None) -> DataFrame
                 if len(known):
                     spread = np.flatnonzero(known[np.minimum(np.searchsorted(known, code), len(known) - 1)] == code)
                     part[spread] = (value[third[first[spread]]] % np.uint64(SPREAD)).astype(str)
-                pair = pc.binary_join_element_wise(own.take(pa.array(first)), own.take(pa.array(second[first])), pa.array(part, pa.string()),
-                                                   langs.dictionary.take(pa.array(lang[first])), " ")
-                yield pa.RecordBatch.from_arrays([pair, own.take(pa.array(third[first])), pa.array(times), pa.array(code)],
-                                                 ["pair", "third", "n", "code"])
+                place = pc.binary_join_element_wise(pa.array(part, pa.string()), langs.dictionary.take(pa.array(lang[first])), " ")
+                begin = pc.binary_join_element_wise(own.take(pa.array(first)), own.take(pa.array(second[first])), " ")
+                window = pc.binary_join_element_wise(begin, place, own.take(pa.array(third[first])), "\t")
+                yield pa.RecordBatch.from_arrays([window, pa.array(times), pa.array(code)], ["window", "n", "code"])
 
     rows = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return rows.mapInArrow(scan, "pair string, third string, n bigint, code bigint")
+    return rows.mapInArrow(scan, "window string, n bigint, code bigint")
 
 
 def common_pairs(documents: DataFrame) -> np.ndarray:
@@ -110,15 +114,17 @@ def phrase_counts(documents: DataFrame) -> DataFrame:
 
     A row of size 0 for each language counts all its words.
     """
-    rows = windows(documents, common_pairs(documents)).select("pair", "third", "n")
-    rows = rows.repartition("pair").groupBy("pair", "third").agg(F.sum("n").alias("n"))
-    word = F.split("pair", " ", 4)
-    rows = rows.withColumn("of_pair", F.sum("n").over(Window.partitionBy("pair"))).select(
-        word[3].alias("lang"), word[0].alias("first"),
-        F.when((F.col("of_pair") >= MIN_COUNT) | (word[2] != ""), word[1]).otherwise("").alias("second"),
-        F.when(F.col("n") >= MIN_COUNT, F.col("third")).otherwise("").alias("third"), "n")
+    third = F.substring_index("window", "\t", -1)
+    pair = F.substr("window", F.lit(1), F.length("window") - F.length(third) - 1)
+    rows = windows(documents, common_pairs(documents)).select("window", "n").repartition(pair)
+    rows = rows.select(pair.alias("pair"), third.alias("third"), "n").groupBy("pair", "third").agg(F.sum("n").alias("n"))
+    word, place = F.split(F.substring_index("pair", "\t", 1), " "), F.split(F.split("pair", "\t", 2)[1], " ", 2)
+    second = F.when((F.sum("n").over(Window.partitionBy("pair")) >= MIN_COUNT) | (place[0] != ""), word[1]).otherwise("")
+    rows = rows.select(place[1].alias("lang"), F.concat_ws(" ", word[0], second, F.when(F.col("n") >= MIN_COUNT, F.col("third"))
+                                                           .otherwise("")).alias("window"), "n")
     words = ["first", "second", "third"]
-    rows = rows.groupBy("lang", *words).agg(F.sum("n").alias("n"))
+    rows = rows.groupBy("lang", "window").agg(F.sum("n").alias("n")).withColumn("word", F.split("window", " "))
+    rows = rows.select("lang", "n", *[F.col("word")[i].alias(name) for i, name in enumerate(words)])
     size = F.when(F.grouping("first") == 1, 0).when(F.grouping("second") == 1, 1).when(F.grouping("third") == 1, 2).otherwise(3)
     sums = rows.rollup("lang", *words).agg(F.sum("n").alias("n"), size.alias("size"), F.grouping("lang").alias("all"))
     last = F.when(F.col("size") == 3, F.col("third")).when(F.col("size") == 2, F.col("second")).otherwise("word")
@@ -137,21 +143,23 @@ def collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     language; score is a * a / (l * r) in millionths. Phrases that mostly occur within a
     longer one are left out. Ties go to the commoner phrase, then to the first by its bytes.
     """
-    counts = phrase_counts(documents).checkpoint()
+    spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "phrases")
+    phrase_counts(documents).write.parquet(folder)
+    counts = spark.read.parquet(folder)
     found = counts.where("size > 1").withColumnRenamed("n", "a")
+    inner = found.where(F.col("size") == WINDOW_WORDS).select(
+        "lang", F.explode(F.array(_joined(F.lit(1), F.lit(2)), _joined(F.lit(2), F.lit(2)))).alias("phrase"), "a")
+    inner = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    found = found.join(inner, ["lang", "phrase"], "left").where(
+        F.col("longer").isNull() | (100 * F.col("longer") < COVERED_PERCENT * F.col("a"))).drop("longer")
+
     part = counts.where("size > 0").select("lang", F.col("phrase").alias("part"), "n")
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     for name, own in (("l", _joined(F.lit(1), F.col("k"))), ("r", _joined(F.col("k") + 1, F.col("size")))):
-        cuts = cuts.withColumn("part", own).join(part, ["lang", "part"]).withColumnRenamed("n", name)
+        cuts = cuts.withColumn("part", own).join(part, ["lang", "part"]).drop("part").withColumnRenamed("n", name)
     a, l, r = (F.col(name).cast("decimal(13,0)") for name in ("a", "l", "r"))
     score = F.call_function("div", a * a * F.lit(1_000_000).cast("decimal(7,0)"), l * r)
-    weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-
-    inner = found.where(F.col("size") == WINDOW_WORDS).select(
-        "lang", F.explode(F.array(_joined(F.lit(1), F.lit(2)), _joined(F.lit(2), F.lit(2)))).alias("phrase"), "a")
-    inner = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    kept = weakest.join(inner, ["lang", "phrase"], "left").where(
-        F.col("longer").isNull() | (100 * F.col("longer") < COVERED_PERCENT * F.col("a")))
+    kept = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     kept = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.spark_partition_id().alias("task"))
     for groups in (["lang", "task"], ["lang"]):  # first the best of each task, so that no task gets a whole language
         order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
