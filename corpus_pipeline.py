@@ -57,6 +57,9 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply all stages to ``documents``; each stage's result is stored before the next one reads it.
 
     Results go to subfolders of a new ``folder``, the training sequences to ``sequences``.
+    Null and empty texts stay, as one end token each. Of repeated texts one document stays.
+    Rows without a doc_id stay unless they are toxic or contaminated. Without documents the
+    result has no rows; without labels or benchmark items, nothing is toxic or contaminated.
     """
     docs = read_parquet_table(spark, sf_dir, "documents")
     folder = folder or new_run_folder(spark, "corpus")
