@@ -113,3 +113,14 @@ def test_approx_daily_users_within_five_percent(spark, mid_dir):
                   | ((F.col("n_users") == 0) & (F.col("approx_users") != 0))
                   | (F.abs(F.col("approx_users") - F.col("n_users")) > 0.05 * F.col("n_users")))
     assert bad.count() == 0
+
+
+def test_heavy_hitters_among_many_rare_products(spark):
+    """Far more products than the sketch holds; only two reach one percent."""
+    rare = F.col("id") + 10
+    events = spark.range(400_000).select(F.when(F.col("id") % 50 == 0, 1).when(F.col("id") % 80 == 1, 2)
+                                         .when(F.col("id") % 200 == 3, 3).when(F.col("id") % 9 == 4, None).otherwise(rare).alias("product_id"))
+    exact = {row.product_id: row["count"] for row in events.where("product_id < 10").groupBy("product_id").count().collect()}
+    found = {row.product_id: row.approx_events for row in A.heavy_hitters(events).collect()}
+    assert set(found) == {1, 2} and all(abs(found[key] - exact[key]) <= 0.04 * exact[key] for key in found)
+    assert A.heavy_hitters(events.limit(0)).collect() == []

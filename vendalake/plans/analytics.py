@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +49,15 @@ def run_approx_distinct_customers_by_category(spark: SparkSession, data_dir: str
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products drawing at least ``share`` of all events that name a product.
+    """Products drawing at least ``share`` of all events that name a product, in one pass.
 
-    One grouped count (combined on the map side, so memory is bounded by the
-    number of distinct products per task) and the total over the counts.
+    A frequent-items sketch of fixed size is kept per task and merged. Its counts are too
+    high by at most 4 % of the threshold, so products that come that close may be returned too.
     """
-    counts = events.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c")).first()[0] or 0
-    return counts.where(F.col("c") >= F.lit(share * total)).select(
-        "product_id", F.col("c").cast("double").alias("approx_events"))
+    found = F.expr(f"approx_top_k(product_id, {math.ceil(1.1 / share)}, {math.ceil(100 / share)})")
+    sketch = events.where(F.col("product_id").isNotNull()).agg(found.alias("found"), F.count(F.lit(1)).alias("total"))
+    return sketch.select(F.inline("found"), "total").where(F.col("count") >= F.lit(share) * F.col("total")).select(
+        F.col("item").alias("product_id"), F.col("count").cast("double").alias("approx_events"))
 
 
 def run_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
