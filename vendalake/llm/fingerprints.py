@@ -95,8 +95,11 @@ def _part(value: Column, first: int, bits: int) -> Column:
 
 
 def _meeting(filed: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of every key that more than one row has, with the number of them."""
-    return filed.join(filed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1"), key)
+    """The rows of every key that more than one row has, with the number of them.
+
+    Merged, never broadcast: each fingerprint is filed many times, which size estimates leave out.
+    """
+    return filed.join(filed.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").hint("merge"), key)
 
 
 def hanging_together(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
