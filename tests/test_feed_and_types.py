@@ -86,3 +86,10 @@ def test_buyers_within_the_stated_error(spark, small_dir, zone):
 def test_floats_become_money(spark):
     rows = typed(spark.createDataFrame([(12.345,), (0.1 + 0.2,), (-7.0,), (None,)], "total double")).collect()
     assert [str(r.total) for r in rows] == ["12.35", "0.30", "-7.00", "None"]
+
+
+def test_event_values_are_spread_over_all_partitions(spark):
+    rows = [(f"e{i}", DAY, '{"event": {"page": "home"}}') for i in range(200)]
+    values = feed_keys.event_values(spark.createDataFrame(rows, "file_name string, landed_at timestamp, body string"))
+    pages = values.where("path = 'event.page'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(pages) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r[1] for r in pages) == 200
