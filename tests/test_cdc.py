@@ -134,3 +134,15 @@ def test_next_time_per_key_across_chunks(spark):
         stamps = [T(2023, 1, 1) + dt.timedelta(seconds=s) for s in ts_]
         for a, b in zip(stamps, stamps[1:] + [None]):
             assert got[(k, a)] == b
+
+
+def test_files_are_replayed_over_all_partitions(spark, scratch):
+    from vendalake.plans.changes import replay_change_files
+    from vendalake.plans.pipeline import Zones, full_load
+    zones = Zones.under(scratch)
+    full_load(spark.createDataFrame([("I", ts(1), i, "a", None) for i in range(200)], SCHEMA), zones, "customers")
+    changes = [(f"2023010{d}.csv", "U", ts(d), i, f"b{d}", None) for d in (2, 3) for i in range(200)]
+    out = replay_change_files(spark.createDataFrame(changes, "file_name string, " + SCHEMA), zones, "customers")
+    assert out.where("name = 'b3'").count() == out.count() == 200
+    stored = out.select("_metadata.file_path").distinct().count()
+    assert stored == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vendalake.operators.cdc import (deduplicate_changes, history_scd2, ignored_changes,
                                      latest_per_key, latest_ties, merge_changes, replay_batches,
                                      snapshot_diff, state_as_of)
+from vendalake.operators.spread import deal_out
 from vendalake.plans.pipeline import (Zones, change_filter_sql, snapshot_filter_sql, latest_change_sql,
                                       load_and_merge, preview, run_zones, strict_merge_sql, typed)
 from vendalake.plans.reports import sales_by_category
@@ -88,7 +89,8 @@ def replay_change_files(changes: DataFrame, zones: Zones, table: str) -> DataFra
     last = pending.agg(F.max("file_name").alias("last_file")).first()[0]
     if last is not None:
         record_progress(spark.createDataFrame([(last,)], "last_file string"), progress, zones.table(table))
-        write_table(replay_batches(read_table(spark, zones.table(table)), typed(pending)), zones.table(table))
+        per_file = deal_out(latest_per_key(typed(pending), ("id", "file_name")), "id")
+        write_table(replay_batches(read_table(spark, zones.table(table)), per_file, compact=False), zones.table(table))
     return read_table(spark, zones.table(table))
 
 
