@@ -4,6 +4,7 @@ from tests.helpers import duckdb_rows, same_rows
 from vendalake.plans import colocated, keys
 from vendalake.plans.pipeline import Zones
 from vendalake.sources.landing import Landing
+from vendalake.sources.tables import read_table
 
 
 def tuples(frame):
@@ -57,3 +58,12 @@ def test_stored_tables_join_without_an_exchange(spark, small_dir):
     assert same, why
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_keys_are_checked_over_all_partitions(spark, scratch):
+    rows = [("orders", f"p/{name}.csv", "I", i) for name in ("LOAD1", "20230101-1") for i in range(200)]
+    zones = Zones.under(scratch)
+    found = keys.check_insert_keys(spark.createDataFrame(rows, "table_name string, file_name string, op string, id bigint"), zones)
+    assert found.count() == 200
+    stored = read_table(spark, zones.quality("insert_keys_repeated")).select("_metadata.file_path").distinct().count()
+    assert stored == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,10 +6,11 @@ objects are checked against those alone, never against the objects that brought
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendalake.operators.numbering import consecutive_ids
+from vendalake.operators.spread import deal_out
 from vendalake.plans.pipeline import Zones, run_zones
 from vendalake.sources.landing import LANDING_TABLES, Landing, is_snapshot, object_name
 from vendalake.sources.tables import (current_location, hadoop_path, read_progress, read_table, record_progress, table_exists,
@@ -32,23 +33,24 @@ def check_insert_keys(landed: DataFrame, zones: Zones) -> DataFrame:
     """
     spark = landed.sparkSession
     seen_path, repeats_path, checked_path = (zones.quality(f"insert_keys{part}") for part in ("", "_repeated", "_checked"))
-    new = landed.where("op = 'I' and id is not null").select("table_name", "file_name", "id").distinct()
+    new = landed.where("op = 'I' and id is not null").select("table_name", "file_name", "id")
     checked = read_progress(spark, checked_path, seen_path)
     if checked is not None:
         new = new.join(checked.select("table_name", "file_name").distinct(), ["table_name", "file_name"], "left_anti")
-    place = F.struct(~is_snapshot(), "file_name")
-    new = new.select("*", place.alias("place"), F.bitmap_bucket_number("id").alias("block"), F.bitmap_bit_position("id").alias("bit")).checkpoint()
-
-    first = new.groupBy("table_name", "id").agg(F.min("place").alias("first"))
-    marked = new.join(first, ["table_name", "id"]).withColumn("repeated", F.col("place") > F.col("first"))
-    blocks = new.groupBy("table_name", "block").agg(F.bitmap_construct_agg("bit").alias("keys"))
+    in_order = Window.partitionBy("table_name", "id").orderBy(~is_snapshot(), "file_name")
+    marked = deal_out(new, "table_name", "id").distinct().select(
+        "*", (F.row_number().over(in_order) > 1).alias("repeated"), F.bitmap_bucket_number("id").alias("block"),
+        F.bitmap_bit_position("id").alias("bit")).checkpoint()
+    objects = marked.select("table_name", "file_name").distinct()
+    blocks = deal_out(marked.select("table_name", "block", "bit"), "table_name", "block")
+    blocks = blocks.groupBy("table_name", "block").agg(F.bitmap_construct_agg("bit").alias("keys"))
     if table_exists(spark, seen_path):
         seen = read_table(spark, seen_path)
         marked = marked.join(seen, ["table_name", "block"], "left").withColumn(
             "repeated", F.col("repeated") | F.coalesce(_is_set("keys", "bit"), F.lit(False)))
         blocks = blocks.unionByName(seen).groupBy("table_name", "block").agg(F.bitmap_or_agg("keys").alias("keys"))
     write_table(marked.where("repeated").select("table_name", "file_name", "id"), repeats_path, mode="append")
-    record_progress(new.select("table_name", "file_name").distinct(), checked_path, seen_path)
+    record_progress(objects, checked_path, seen_path)
     write_table(blocks, seen_path)
     return read_table(spark, repeats_path).distinct()
 
