@@ -37,3 +37,9 @@ def test_orders_at_the_price_of_their_time(spark, data_root, small_dir):
     same, why = same_rows(found, duckdb_rows(small_dir, pricing.PRICE_ORDERS_AT_TIME_SQL)[1])
     assert same, why
     assert any(row[-1] for row in found)
+
+
+def test_orders_are_priced_over_all_partitions(spark, small_dir):
+    plan = pricing.run_price_orders_at_time(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    by_key = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("(id#" in line for line in by_key) and any("_chunk#" in line for line in by_key)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendalake.operators.spread import deal_out
+
 #: Hours of a key's history that one group of rows holds.
 CHUNK_HOURS = 24
 
@@ -37,7 +39,7 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
     so_far = Window.partitionBy("_key", "_chunk").orderBy("_time", F.col("_ask").isNotNull(), "_row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     both = states.unionByName(asks.where(usable), allowMissingColumns=True)
-    both = both.withColumn("_within", F.last("_row", ignorenulls=True).over(so_far)).where(F.col("_ask").isNotNull())
+    both = deal_out(both, "_key", "_chunk").withColumn("_within", F.last("_row", ignorenulls=True).over(so_far)).where(F.col("_ask").isNotNull())
     answered = both.join(starts, ["_key", "_chunk"], "left").select("_ask.*", F.coalesce("_within", "_before").alias(found))
     return answered.unionByName(asks.where(~usable).select("_ask.*"), allowMissingColumns=True)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vendalake.operators.asof import as_of_join, latest_first
 from vendalake.operators.cdc import VALID_OPS
+from vendalake.operators.spread import deal_out
 from vendalake.sources.landing import Landing, is_snapshot, table_columns
 
 
@@ -16,7 +17,7 @@ def orders_as_placed(log: DataFrame) -> DataFrame:
     placed = F.when((F.col("op") == "I") & F.col("change_ts").isNotNull(), F.struct(*columns))
     rows = log.select("id", is_snapshot().alias("loaded"), placed.alias("row")).where("loaded or row is not null")
     rows = rows.select("id", "loaded", "row.change_ts", "row")
-    first = rows.groupBy("id").agg(F.max("loaded").alias("loaded"), latest_first("change_ts", ["row"]).alias("first"))
+    first = deal_out(rows, "id").groupBy("id").agg(F.max("loaded").alias("loaded"), latest_first("change_ts", ["row"]).alias("first"))
     return first.where("not loaded").select(
         F.col("id").alias("order_id"), F.col("first.row.change_ts").alias("placed_at"),
         *[F.col(f"first.row.{name}").alias(name) for name in ("product_id", "quantity", "total")])
