@@ -46,3 +46,8 @@ def test_merge_streams_target_past_small_change_set(landing):
 def test_top_k_limits_before_the_shuffle(landing):
     p = plan(R.top_customers_per_category(landing.snapshot("orders"), landing.snapshot("products")))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_top_customers_are_summed_up_over_all_partitions(landing):
+    p = plan(R.top_customers_per_category(landing.snapshot("orders"), landing.snapshot("products")))
+    assert p.count("REPARTITION_BY_NUM") == 2
