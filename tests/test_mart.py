@@ -83,3 +83,24 @@ def test_expected_spend(spark, data_root):
 def test_jobs_match_sql(spark, small_dir, job, sql):
     same, why = same_rows([tuple(r) for r in job(spark, small_dir).collect()], duckdb_rows(small_dir, sql)[1])
     assert same, why
+
+
+def test_orders_of_a_frequent_customer_are_split(spark, products, scratch):
+    """Limits are scaled down to the small rows; half of the orders have one customer."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in limits}
+    orders = spark.range(40_000).selectExpr(
+        "'2.csv' AS file_name", "'I' AS op", "TIMESTAMP'2023-02-01' AS change_ts", "id", "IF(id % 2 = 0, 1, id) AS customer_id", "id AS product_id",
+        "1 AS quantity", "CAST(1 AS DECIMAL(10,2)) AS total", "'new' AS status", "CAST(NULL AS STRING) AS setor")
+    customers = spark.range(40_000).selectExpr("'LOAD1.csv' AS file_name", "'I' AS op", "TIMESTAMP'2023-01-01' AS change_ts", "id",
+                                               "concat('n', id) AS name", "'' AS email", "'F' AS sexo")
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        wide = mart.sales_mart(orders, customers, products)
+        assert {(r.order_id, r.customer_name) for r in wide.collect()} == {(i, f"n{1 if i % 2 == 0 else i}") for i in range(40_000)}
+        assert "skew=true" in wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
