@@ -1,10 +1,13 @@
 """The sales mart and what is computed from it, on small made-up landing rows."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from vendalake.operators.spread import join_details
 from vendalake.plans import mart
 from vendalake.sources.tables import publish_table
 from tests.helpers import duckdb_rows, same_rows
@@ -19,6 +22,11 @@ def order(file, op, month, key, total="10.00", status="new", product=1, customer
     return (file, op, when, key, customer, product, 1, None if total is None else Decimal(total), status, None)
 
 
+def largest_task(wide):
+    """The most rows that one of the 8 tasks of the last join holds."""
+    return max(Counter(r.task for r in wide.select(F.spark_partition_id().alias("task"), "customer_name", "product_name").collect()).values())
+
+
 @pytest.fixture(scope="module")
 def products(spark):
     return spark.createDataFrame([("LOAD1.csv", "I", dt.datetime(2023, 1, 1), 1, "p", "c", Decimal("1.00"), None)], PRODUCTS)
@@ -100,7 +108,39 @@ def test_orders_of_a_frequent_customer_are_split(spark, products, scratch):
             spark.conf.set(name, value)
         wide = mart.sales_mart(orders, customers, products)
         assert {(r.order_id, r.customer_name) for r in wide.collect()} == {(i, f"n{1 if i % 2 == 0 else i}") for i in range(40_000)}
-        assert "skew=true" in wide._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" not in wide._jdf.queryExecution().executedPlan().toString()
+        assert largest_task(wide) < 40_000 / 5
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_stored_orders_of_a_frequent_customer_or_none_are_split(spark, products, scratch):
+    """Half of the orders have one customer, a quarter have none; tables are stored, as landed ones are."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in limits}
+    spark.range(20_000).selectExpr(
+        "'2.csv' AS file_name", "'I' AS op", "TIMESTAMP'2023-02-01' AS change_ts", "id", "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 4 = 1 THEN id END AS customer_id",
+        "IF(id % 2 = 0, 1, id) AS product_id", "1 AS quantity", "CAST(1 AS DECIMAL(10,2)) AS total", "'new' AS status",
+        "CAST(NULL AS STRING) AS setor").write.parquet(f"{scratch}/orders")
+    spark.range(20_000).selectExpr("'LOAD1.csv' AS file_name", "'I' AS op", "TIMESTAMP'2023-01-01' AS change_ts", "id", "concat('n', id) AS name",
+                                   "'' AS email", "'F' AS sexo").write.parquet(f"{scratch}/customers")
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        wide = mart.sales_mart(spark.read.parquet(f"{scratch}/orders"), spark.read.parquet(f"{scratch}/customers"), products)
+        assert sorted((r.order_id, r.customer_name, r.product_name) for r in wide.collect()) == [
+            (i, "n1" if i % 2 == 0 else f"n{i}" if i % 4 == 1 else None, "p" if i % 2 == 0 or i == 1 else None) for i in range(20_000)]
+        assert largest_task(wide) < 20_000 / 5
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_details_join_rows_of_any_key_once(spark):
+    rows = spark.createDataFrame([(i, [1, 2, None, i][i % 4]) for i in range(2_000)], "row long, key long")
+    details = spark.createDataFrame([(k, f"d{k}") for k in range(2_000) if k != 2], "key long, detail string")
+    got = join_details(rows, details, "key", "row", counted=rows)
+    assert got.columns == ["key", "row", "detail"]
+    assert sorted((r.row, r.detail) for r in got.collect()) == [(i, ["d1", None, None, f"d{i}"][i % 4]) for i in range(2_000)]
+    assert join_details(rows.limit(0), details, "key", "row", counted=rows.limit(0)).count() == 0
